@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentfold.operators import events as E
+from agentfold.operators import graph as G
+from agentfold.operators import inventory as V
+from agentfold.operators import reports as P
 from agentfold.operators import ingest as I
 from agentfold.operators import risk as R
 from agentfold.plans.layers import Layers
@@ -175,3 +178,157 @@ def use_case_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Use-case agent counts, blended risk, exposure, tier and classes."""
     lay = Layers(spark, root)
     return R.use_case_rollup(lay.child("agent_ai_use_cases"), lay.latest_assessment, lay.bands)
+
+
+# relationships and checks --------------------------------------------------
+def lineage_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Root, depth and path of each data-source relationship in its agent's lineage tree."""
+    return G.lineage_tree(Layers(spark, root).child("agent_data_sources"))
+
+
+def lineage_reach_sensitive(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
+    """Data objects downstream of objects that feed sensitive data, with fewest hops."""
+    return G.lineage_reach_sensitive(Layers(spark, root).child("agent_data_sources"), max_depth)
+
+
+def delegation_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Which agents each agent's tools may delegate to."""
+    lay = Layers(spark, root)
+    return G.delegation_edges(lay.child("agent_tools"), lay.agents)
+
+
+def delegation_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Agents reachable through chains of tool delegations, with fewest hops."""
+    return G.delegation_closure(Layers(spark, root).child("agent_tools"))
+
+
+def shared_object_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of agents connected through shared data objects."""
+    return G.shared_object_groups(Layers(spark, root).child("agent_data_sources"))
+
+
+def server_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Tool servers with host and agent, tool, prompt and resource counts."""
+    lay = Layers(spark, root)
+    return V.server_inventory(lay.child("agent_mcp_servers"), lay.child("agent_tools"),
+                              lay.child("agent_prompt_templates"), lay.child("agent_resource"))
+
+
+def tag_index(spark: SparkSession, root: str) -> DataFrame:
+    """Tags of agents and resources across both encodings."""
+    lay = Layers(spark, root)
+    return V.tag_index(lay.identifications, lay.child("agent_resource"))
+
+
+def tool_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters of every tool and prompt."""
+    lay = Layers(spark, root)
+    return V.tool_parameters(lay.child("agent_tools"), lay.child("agent_prompt_templates"))
+
+
+def governance_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per current agent: controls, guardrails, regulations, oversight and sensitive knowledge sources."""
+    return Layers(spark, root).coverage
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Integrity faults across the built tables, per rule and table."""
+    from agentfold.operators.children import CHILDREN
+
+    lay = Layers(spark, root)
+    keys = {t: s.keys for t, s in CHILDREN.items()}
+    keys = {t: ("agent_id", *k) for t, k in keys.items()}
+    keys["agent_resource"] = ("mcp_server_id", "identifier")
+    tables = {t: lay.child(t) for t in keys}
+    tables.update(agents=lay.agents, agent_configurations=lay.configurations,
+                  agent_identifications=lay.identifications, agent_risk_assessments=lay.assessments,
+                  agent_governance_events=lay.events, ingestion_log=lay.ingestion_log)
+    return V.integrity_audit(tables, keys)
+
+
+# reports -------------------------------------------------------------------
+def primary_provider_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Current agents per primary-model provider and their share."""
+    return P.primary_provider_concentration(Layers(spark, root).agent_360())
+
+
+def human_oversight_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Autonomous agents without a human in the loop that touch sensitive data."""
+    lay = Layers(spark, root)
+    return P.human_oversight_gaps(lay.agent_360(), lay.configurations)
+
+
+def model_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """AI models in use: agents, primary agents and providers per model."""
+    return P.model_inventory(Layers(spark, root).child("agent_ai_models"))
+
+
+def regulation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Agents subject to each regulation per jurisdiction."""
+    return P.regulation_matrix(Layers(spark, root).child("agent_regulations_or_frameworks"))
+
+
+def owner_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner: agents, high-risk agents, agents with sensitive data, agents without oversight."""
+    lay = Layers(spark, root)
+    return P.owner_portfolio(lay.agent_360(), lay.identifications, lay.coverage)
+
+
+def incident_rate_by_risk_class(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per agent by latest risk class."""
+    lay = Layers(spark, root)
+    return P.incident_rate_by_risk_class(lay.agent_360(), lay.events)
+
+
+def sensitive_exposure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Current agents handling sensitive data directly or through lineage."""
+    lay = Layers(spark, root)
+    ds = lay.child("agent_data_sources")
+    return P.sensitive_exposure_report(lay.agent_360(), ds, G.lineage_reach_sensitive(ds), lay.configurations)
+
+
+def assessment_gaps(spark: SparkSession, root: str, as_of=None, max_age_days: int = 180) -> DataFrame:
+    """Current agents never assessed or assessed too long ago (default: at the end of the data)."""
+    lay = Layers(spark, root)
+    return P.assessment_gaps(lay.agents, lay.latest_assessment, as_of or lay.default_snapshot_ts, max_age_days)
+
+
+def stale_agents(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
+    """Agents silent for ``days`` days before ``as_of`` (default: the end of the data)."""
+    lay = Layers(spark, root)
+    return P.stale_agents(lay.raw_cards, as_of or lay.default_snapshot_ts, days)
+
+
+def open_governance_items(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Agents whose latest governance event is still open after ``days`` days."""
+    lay = Layers(spark, root)
+    return E.open_governance_items(lay.first_events, as_of or lay.default_snapshot_ts, days)
+
+
+def config_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every configuration change with the names of the changed settings."""
+    return P.config_change_log(Layers(spark, root).configurations)
+
+
+def agent_version_churn(spark: SparkSession, root: str) -> DataFrame:
+    """New profile and configuration versions per agent and month."""
+    lay = Layers(spark, root)
+    return P.agent_version_churn(lay.agents, lay.configurations)
+
+
+def agents_as_of(spark: SparkSession, root: str, at=None) -> DataFrame:
+    """Agent profiles and configurations at instant ``at`` (default: midway through the card history)."""
+    lay = Layers(spark, root)
+    return P.agents_as_of(lay.agents, lay.configurations, at or lay.card_midpoint)
+
+
+def events_with_config_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each governance event with the configuration in force when it happened."""
+    lay = Layers(spark, root)
+    return P.events_with_config_version(lay.events, lay.configurations)
+
+
+def assessments_with_agent_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each current assessment with the agent profile in force at its time."""
+    lay = Layers(spark, root)
+    return P.assessments_with_agent_version(lay.current_assessments, lay.agents)
