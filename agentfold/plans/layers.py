@@ -23,7 +23,7 @@ from agentfold.operators import risk as R
 from agentfold.sources import feeds
 
 
-def _keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame) -> DataFrame:
     """Keep a derived table for the rest of the job: several outputs read each core table."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -70,12 +70,12 @@ class Layers:
     @cached_property
     def raw_cards(self) -> DataFrame:
         """The raw card table; kept for the job's life since every core table reads it."""
-        return _keep(I.land_cards(self.card_files))
+        return keep(I.land_cards(self.card_files))
 
     @cached_property
     def card_sequence(self) -> DataFrame:
         """Loaded cards numbered per agent; kept since every child table reads it."""
-        return _keep(I.card_sequence(self.raw_cards))
+        return keep(I.card_sequence(self.raw_cards))
 
     @cached_property
     def ingestion_log(self) -> DataFrame:
@@ -84,19 +84,19 @@ class Layers:
     # core --------------------------------------------------------------
     @cached_property
     def agents(self) -> DataFrame:
-        return _keep(H.load_agents_history(self.raw_cards))
+        return keep(H.load_agents_history(self.raw_cards))
 
     @cached_property
     def configurations(self) -> DataFrame:
-        return _keep(H.load_configurations_history(self.raw_cards))
+        return keep(H.load_configurations_history(self.raw_cards))
 
     @cached_property
     def identifications(self) -> DataFrame:
-        return _keep(H.load_identifications(self.raw_cards))
+        return keep(H.load_identifications(self.raw_cards))
 
     @cached_property
     def assessments(self) -> DataFrame:
-        return _keep(H.load_risk_assessments(self.assessment_feed))
+        return keep(H.load_risk_assessments(self.assessment_feed))
 
     @cached_property
     def current_assessments(self) -> DataFrame:
@@ -104,19 +104,19 @@ class Layers:
 
     @cached_property
     def first_events(self) -> DataFrame:
-        return _keep(E.first_arrivals(self.events_feed))
+        return keep(E.first_arrivals(self.events_feed))
 
     @cached_property
     def events(self) -> DataFrame:
-        return _keep(E.append_governance_events(self.events_feed))
+        return keep(E.append_governance_events(self.events_feed))
 
     def child(self, table: str) -> DataFrame:
         key = "_child_" + table
         if key not in self.__dict__:
             if table == "agent_resource":
-                self.__dict__[key] = _keep(C.extract_resources(self.raw_cards))
+                self.__dict__[key] = keep(C.extract_resources(self.raw_cards))
             else:
-                self.__dict__[key] = _keep(C.extract_child(self.raw_cards, table, self.card_sequence))
+                self.__dict__[key] = keep(C.extract_child(self.raw_cards, table, self.card_sequence))
         return self.__dict__[key]
 
     def core(self) -> dict[str, DataFrame]:
@@ -139,7 +139,7 @@ class Layers:
     def coverage(self) -> DataFrame:
         from agentfold.operators.inventory import governance_coverage
 
-        return _keep(governance_coverage(
+        return keep(governance_coverage(
             self.agents, self.configurations, self.child("agent_controls"), self.child("agent_guardrails"),
             self.child("agent_regulations_or_frameworks"), self.child("agent_knowledge_sources"),
         ))
