@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentfold.functions import json as J
 
-ZERO = F.lit(0).cast("long")
+
+def zero() -> Column:
+    return F.lit(0).cast("long")
 
 
 def server_inventory(servers: DataFrame, tools: DataFrame, prompts: DataFrame, resources: DataFrame) -> DataFrame:
@@ -34,8 +36,8 @@ def server_inventory(servers: DataFrame, tools: DataFrame, prompts: DataFrame, r
     j = j.join(r, "server_id", "left")
     return j.select(
         "server_id", F.when(host != "", host).alias("host"),
-        F.coalesce("agents", ZERO).alias("agents"), F.coalesce("tools", ZERO).alias("tools"),
-        F.coalesce("prompts", ZERO).alias("prompts"), F.coalesce("resources", ZERO).alias("resources"),
+        F.coalesce("agents", zero()).alias("agents"), F.coalesce("tools", zero()).alias("tools"),
+        F.coalesce("prompts", zero()).alias("prompts"), F.coalesce("resources", zero()).alias("resources"),
     )
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from agentfold.operators.events import latest_event
 from agentfold.operators.risk import latest_assessment
 
-ZERO = F.lit(0).cast("long")
+
+def zero() -> Column:
+    return F.lit(0).cast("long")
 
 
 def child_count(rows: DataFrame, id_col: str, name: str) -> DataFrame:
@@ -85,11 +87,11 @@ def agent_360(core: dict[str, DataFrame], snapshot_ts) -> DataFrame:
         j = j.join(part, "agent_id", "left")
     return j.select(
         "agent_id", "agent_name", "agent_description", "autonomy_level", "memory_type", "reasoning_model",
-        F.coalesce("tool_count", ZERO).alias("tool_count"),
-        F.coalesce("data_source_count", ZERO).alias("data_source_count"),
-        F.coalesce("business_application_count", ZERO).alias("business_application_count"),
-        F.coalesce("business_process_count", ZERO).alias("business_process_count"),
-        F.coalesce("ai_model_count", ZERO).alias("ai_model_count"),
+        F.coalesce("tool_count", zero()).alias("tool_count"),
+        F.coalesce("data_source_count", zero()).alias("data_source_count"),
+        F.coalesce("business_application_count", zero()).alias("business_application_count"),
+        F.coalesce("business_process_count", zero()).alias("business_process_count"),
+        F.coalesce("ai_model_count", zero()).alias("ai_model_count"),
         "primary_ai_model_name", "primary_ai_model_provider", "contains_pii", "contains_phi", "contains_pci",
         "latest_risk_score", "latest_risk_class", "latest_event_status",
         snap.alias("snapshot_ts"), "agent_internal_id", "summary",
@@ -111,7 +113,7 @@ def risk_dashboard(core: dict[str, DataFrame], snapshot_ts) -> DataFrame:
         "agent_id", "agent_internal_id", "agent_name", "assessment_ts", "blended_risk_score",
         "blended_risk_class", "aivss_score", "aivss_class", "regulatory_risk_score", "regulatory_risk_class",
         "state_name", "primary_ai_model_name",
-        F.coalesce("business_application_count", ZERO).alias("business_application_count"),
-        F.coalesce("business_process_count", ZERO).alias("business_process_count"),
+        F.coalesce("business_application_count", zero()).alias("business_application_count"),
+        F.coalesce("business_process_count", zero()).alias("business_process_count"),
         snap.alias("snapshot_ts"),
     )

@@ -13,7 +13,8 @@ from agentfold.operators.history import CONFIG_FIELDS, as_of, join_as_of
 from agentfold.operators.ingest import loaded_cards
 from agentfold.operators.sequence import sequence
 
-ZERO = F.lit(0).cast("long")
+def zero() -> Column:
+    return F.lit(0).cast("long")
 DAY_MICROS = 86400 * 1000000
 
 
@@ -88,7 +89,7 @@ def incident_rate_by_risk_class(a360: DataFrame, events: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("_inc"))
     j = a360.select("agent_id", "latest_risk_class").join(inc, "agent_id", "left")
     g = j.groupBy("latest_risk_class").agg(
-        F.count(F.lit(1)).alias("agents"), F.coalesce(F.sum("_inc"), ZERO).cast("long").alias("incidents"))
+        F.count(F.lit(1)).alias("agents"), F.coalesce(F.sum("_inc"), zero()).cast("long").alias("incidents"))
     return g.withColumn("incidents_per_agent", F.col("incidents") / F.col("agents"))
 
 
@@ -159,8 +160,8 @@ def agent_version_churn(agents: DataFrame, configurations: DataFrame) -> DataFra
     a = agents.groupBy("agent_id", month).agg(F.count(F.lit(1)).alias("agent_versions"))
     c = configurations.groupBy("agent_id", month).agg(F.count(F.lit(1)).alias("configuration_versions"))
     return a.join(c, ["agent_id", "month"], "full").select(
-        "agent_id", "month", F.coalesce("agent_versions", ZERO).alias("agent_versions"),
-        F.coalesce("configuration_versions", ZERO).alias("configuration_versions"))
+        "agent_id", "month", F.coalesce("agent_versions", zero()).alias("agent_versions"),
+        F.coalesce("configuration_versions", zero()).alias("configuration_versions"))
 
 
 def agents_as_of(agents: DataFrame, configurations: DataFrame, at) -> DataFrame:

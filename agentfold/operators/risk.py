@@ -72,7 +72,10 @@ def score_risk(current_assessments: DataFrame, weights: dict[str, Decimal], band
     )
 
 
-_LATEST_KEY = F.struct(F.col("assessment_ts").isNotNull(), F.col("assessment_ts"), F.col("risk_assessment_id"))
+def _latest_key() -> Column:
+    return F.struct(F.col("assessment_ts").isNotNull(), F.col("assessment_ts"), F.col("risk_assessment_id"))
+
+
 ASSESSMENT_VALUES = [
     "risk_assessment_id", "assessment_ts", "blended_risk_score", "blended_risk_class", "aivss_score",
     "aivss_class", "regulatory_risk_score", "regulatory_risk_class", "state_name", "summary",
@@ -83,7 +86,7 @@ def latest_assessment(current_assessments: DataFrame) -> DataFrame:
     """Per agent, its current assessment with greatest ``assessment_ts`` (NULL last), then greatest id."""
     return (
         current_assessments.groupBy("agent_id")
-        .agg(F.max_by(F.struct(*ASSESSMENT_VALUES), _LATEST_KEY).alias("_l"))
+        .agg(F.max_by(F.struct(*ASSESSMENT_VALUES), _latest_key()).alias("_l"))
         .select("agent_id", "_l.*")
     )
 
