@@ -65,10 +65,13 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def run_event_append(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> None:
-    """Process all available feed files into the event log, once per event id."""
+                     max_files_per_trigger: int | None = None, glob: str = "governance_events*.parquet") -> None:
+    """Process all available feed files into the event log, once per event id.
+
+    One checkpoint belongs to one log: batch ids tag the log's partitions.
+    """
     q = (
-        event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+        event_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, bid: append_new_events(df, bid, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
