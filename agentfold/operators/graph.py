@@ -4,31 +4,24 @@ All traversals are frontier loops of equi-joins: each round joins only the
 newest frontier to the edge list, removes pairs already seen with an
 anti-join, and stops when the frontier is empty (or at a depth bound).  A pair
 is visited once per start node, so cycles terminate.  Between rounds the
-frontier is materialised; with a checkpoint folder configured on the session
-its lineage is cut, so long traversals do not grow the plan.
+frontier is checkpointed to the shared checkpoint folder, which cuts its
+lineage, so long traversals neither grow the plan nor replay old rounds after
+a lost executor.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentfold.functions.json import string_items
-from agentfold.session import checkpoint_dir
+from agentfold.session import ensure_checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Make ``df`` concrete: reliable checkpoint when the session names a folder, else a persisted copy."""
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if d:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(d)
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    """Make ``df`` concrete and cut its lineage with a reliable checkpoint in the shared folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def lineage_tree(data_sources: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,14 @@ from agentfold.sources import feeds
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Keep a derived table for the rest of the job: several outputs read each core table."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialise a derived table that several outputs read, cutting its lineage.
+
+    A reliable checkpoint in the shared checkpoint folder is recomputed from
+    nothing if an executor is lost, and keeps later plans small.
+    """
+    from agentfold.operators.graph import materialize
+
+    return materialize(df)
 
 
 class Layers:

@@ -28,3 +28,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder to use: the cluster's own, else one under the (shared) warehouse folder."""
+    d = checkpoint_dir(spark)
+    if not d:
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_agentfold_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
