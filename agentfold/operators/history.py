@@ -10,7 +10,7 @@ application (rebuild only touched keys) equal to a full rebuild.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, TimestampType, DecimalType
 
@@ -168,16 +168,31 @@ def as_of(history: DataFrame, at) -> DataFrame:
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, ts: str, take: dict[str, str]) -> DataFrame:
     """Left-join each fact to the version of the same key in force at its ``ts``.
 
-    An equi-join on the key with the interval as a residual condition, so the
-    join shuffles by key and never forms a cartesian product.
+    A boundary instant belongs to the later version.  Facts and version starts
+    are merged per (key, day of time) and the latest version started at or
+    before each fact is carried forward with ``last(..., ignorenulls)``; a
+    fact whose day holds no earlier start takes the last version of an earlier
+    day from a small per-(key, day) table.  No key is ever gathered whole into
+    one task, and no fact meets more than one day of versions.
     """
-    h = history.select(
-        F.col(key).alias("_hkey"), F.col("valid_from_ts").alias("_hfrom"), F.col("valid_to_ts").alias("_hto"),
-        *[F.col(src).alias(dst) for src, dst in take.items()],
+    vcols = {"_hfrom": F.col("valid_from_ts"), "_hto": F.col("valid_to_ts"),
+             **{dst: F.col(src) for src, dst in take.items()}}
+    ver = history.select(F.col(key).alias("_k"), F.struct(*[c.alias(n) for n, c in vcols.items()]).alias("_v"))
+    ver = ver.withColumn("_t", F.col("_v._hfrom")).withColumn("_kind", F.lit(0))
+    fac = facts.withColumn("_k", F.col(key)).withColumn("_t", F.col(ts)).withColumn("_kind", F.lit(1))
+    both = fac.unionByName(ver, allowMissingColumns=True).withColumn("_d", F.to_date("_t"))
+    w = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = both.withColumn("_in_day", F.last("_v", ignorenulls=True).over(w))
+    days = (
+        both.filter(F.col("_k").isNotNull() & F.col("_d").isNotNull())
+        .groupBy("_k", "_d")
+        .agg(F.max_by("_v", F.col("_v._hfrom")).alias("_day_last"))
     )
-    cond = (
-        (F.col(key) == F.col("_hkey"))
-        & (F.col("_hfrom") <= F.col(ts))
-        & (F.col("_hto").isNull() | (F.col(ts) < F.col("_hto")))
-    )
-    return facts.join(h, cond, "left").drop("_hkey", "_hfrom", "_hto")
+    earlier = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_k", "_d", F.last("_day_last", ignorenulls=True).over(earlier).alias("_carried"))
+    out = both.filter(F.col("_kind") == 1).join(days, ["_k", "_d"], "left")
+    cand = F.coalesce(F.col("_in_day"), F.col("_carried"))
+    in_force = cand.isNotNull() & (cand["_hto"].isNull() | (F.col(ts) < cand["_hto"]))
+    out = out.withColumn("_c", F.when(in_force & F.col("_k").isNotNull() & F.col(ts).isNotNull(), cand))
+    return out.select(*facts.columns, *[F.col("_c")[dst].alias(dst) for dst in take.values()])

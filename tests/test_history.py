@@ -68,3 +68,24 @@ def test_assessment_versions(spark):
                                   tuple(base + [ts(3)])], schema)
     v = H.load_risk_assessments(feed).orderBy("valid_from_ts").collect()
     assert [(r.state_name, r.is_current) for r in v] == [("Draft", False), ("Approved", False), ("Draft", True)]
+
+
+def test_join_as_of_matches_interval_join(spark):
+    rnd = random.Random(11)
+    versions = []
+    for k in ("a", "b"):
+        t = 0
+        starts = sorted(rnd.sample(range(0, 24 * 20), 15))
+        for i, st in enumerate(starts):
+            end = starts[i + 1] if i + 1 < len(starts) else None
+            versions.append((k, ts(0, st), ts(0, end) if end is not None else None, f"{k}{i}"))
+    hist = spark.createDataFrame(versions, "agent_id string, valid_from_ts timestamp, valid_to_ts timestamp, v string")
+    facts = [(f"e{i}", rnd.choice(["a", "b", "c", None]), ts(0, rnd.randint(-5, 24 * 21)) if i % 9 else None)
+             for i in range(200)] + [("edge", "a", versions[3][1])]
+    fdf = spark.createDataFrame(facts, "id string, agent_id string, t timestamp")
+    got = {r.id: r.v for r in H.join_as_of(fdf, hist, "agent_id", "t", {"v": "v"}).collect()}
+    want = {}
+    for fid, k, t in facts:
+        want[fid] = next((v for kk, f, to, v in versions if kk == k and t is not None and f <= t
+                          and (to is None or t < to)), None)
+    assert got == want
