@@ -332,3 +332,11 @@ def assessments_with_agent_version(spark: SparkSession, root: str) -> DataFrame:
     """Each current assessment with the agent profile in force at its time."""
     lay = Layers(spark, root)
     return P.assessments_with_agent_version(lay.current_assessments, lay.agents)
+
+
+def risk_class_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted blended risk class for every current agent, trained on assessed agents."""
+    from agentfold.operators.risk_model import profile_features, risk_class_model as fit_and_score
+
+    lay = Layers(spark, root)
+    return fit_and_score(profile_features(lay.agent_360(), lay.configurations))
