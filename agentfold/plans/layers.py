@@ -19,6 +19,7 @@ from agentfold.operators import history as H
 from agentfold.operators import ingest as I
 from agentfold.operators import marts as M
 from agentfold.operators import risk as R
+from agentfold.session import configure
 from agentfold.sources import feeds
 
 
@@ -36,7 +37,7 @@ def keep(df: DataFrame) -> DataFrame:
 class Layers:
     def __init__(self, spark: SparkSession, root: str, card_files: DataFrame | None = None,
                  events_feed: DataFrame | None = None, assessment_feed: DataFrame | None = None):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = root
         self._card_files = card_files
         self._events_feed = events_feed

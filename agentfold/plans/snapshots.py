@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from agentfold.plans.layers import Layers
 from agentfold.plans.maintenance import split_by_cutoff
-from agentfold.schemas import TABLES
 
 
 def layers_before(spark: SparkSession, root: str, t: str) -> Layers:
@@ -73,6 +72,3 @@ def daily_refresh(spark: SparkSession, root: str, day: str | None = None) -> Dat
     a360 = snapshot_at(spark, root, end)
     return a360.select("agent_id", "agent_name", "latest_risk_score", "latest_risk_class", "latest_event_status",
                        "snapshot_ts")
-
-
-AGENT_360_COLUMNS = TABLES["agent_360"].columns

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agentfold.session import configure
 from agentfold.sources import tables as T
 from agentfold.streaming import events as S
 
 
 def stream_event_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the governance event feed to the core event log as a stream, once per event id."""
-    run = T.new_run_folder(spark, "event-append")
+    run = T.new_run_folder(configure(spark), "event-append")
     S.run_event_append(spark, root, f"{run}/core/agent_governance_events", f"{run}/_checkpoint")
     return S.read_log(spark, f"{run}/core/agent_governance_events").select(
         "governance_event_id", "agent_id", "event_type", "event_ts", "actor_name", "status", "notes",
@@ -22,13 +23,13 @@ def stream_event_append(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_event_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event counts per type from the stream, dropping events more than a day late."""
-    run = T.new_run_folder(spark, "event-windows")
+    run = T.new_run_folder(configure(spark), "event-windows")
     S.run_window_counts(spark, root, f"{run}/window_counts", f"{run}/_checkpoint")
     return S.read_counts(spark, f"{run}/window_counts")
 
 
 def stream_latest_status(spark: SparkSession, root: str) -> DataFrame:
     """Each agent's latest governance status maintained from the event stream."""
-    run = T.new_run_folder(spark, "latest-status")
+    run = T.new_run_folder(configure(spark), "latest-status")
     S.run_latest_status(spark, root, f"{run}/seen_events", f"{run}/latest_status", f"{run}/_checkpoint")
     return S.read_latest_status(spark, f"{run}/latest_status")
