@@ -6,8 +6,9 @@ earliest point of each register is the signature (BagMinHash): two bags agree in
 their weighted Jaccard similarity. Bands of registers bring similar texts together, and the shared part of the two
 bags is then counted exactly.
 
-Equal texts are one node from the start. A node is first compared with one other node of its bands only; nodes that
-this links need no comparison among themselves. What stays apart although it shares a band is compared in full.
+Equal texts are one node from the start. A node is first compared with one other node of its bands only, then, a few
+times, one node of each group with the largest group of its bands; nodes of one group need no comparison among
+themselves. What stays apart although it shares a band is compared in full.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ REGISTERS = BANDS * ROWS
 # Registers in which the lowest bits of two signatures may differ: half of those that differ at all. At a similarity
 # of 0.8 these are 16 on average, with a deviation of 3.8; more than 40 happen once in 10 million pairs.
 MOST_DIFFERENT_BITS = 40
+# How often groups meet by single nodes before the rest is compared in full.
+TURNS = 3
 
 
 def bags(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,6 +80,11 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
     return first
 
 
+def node_of(words: list[bytes]) -> bytes:
+    """A name for all texts with these words."""
+    return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+
+
 def signed(docs: DataFrame) -> DataFrame:
     """(doc_id, node, bits, bands) of the texts that have words; node is a hash of the words, equal for equal texts."""
 
@@ -90,7 +98,7 @@ def signed(docs: DataFrame) -> DataFrame:
             low = np.zeros((len(words), 192), dtype=np.uint8)
             low[:, :REGISTERS] = values & np.uint64(1)
             out = pd.DataFrame({
-                "doc_id": rows["doc_id"].to_numpy(), "node": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words],
+                "doc_id": rows["doc_id"].to_numpy(), "node": list(map(node_of, words)),
                 "bits": list(np.packbits(low, axis=1).view(np.int64)), "bands": list(bands.view(np.int64))})
             yield out[[bool(w) for w in words]]
 
@@ -98,25 +106,37 @@ def signed(docs: DataFrame) -> DataFrame:
         sign, "doc_id long, node binary, bits array<long>, bands array<long>")
 
 
-def overlap(a: str, b: str) -> float:
-    """The weighted Jaccard similarity of the bags of two texts."""
-    _, shingle, count = bags([byte_words(a), byte_words(b)])
-    _, times = np.unique(shingle, return_counts=True)
-    order = np.argsort(shingle, kind="stable")
-    ends = np.cumsum(times)
-    shared = np.minimum(count[order][ends - 1], count[order][ends - times])[times == 2].sum()
-    return float(shared / (count.sum() - shared)) if len(count) else 0.0
+def bag_sets(texts: list[str]) -> list[bytes]:
+    """For each text the sorted 32-bit hashes of its shingles, where the second of equal shingles has a hash of its own.
+
+    As plain sets, these overlap exactly as the bags do.
+    """
+    text, shingle, count = bags(list(map(byte_words, texts)))
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    text = np.repeat(text, count)
+    code = (mixed(np.repeat(shingle, count) + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    order = np.lexsort((code, text))
+    return [x.tobytes() for x in np.split(code[order], np.cumsum(np.bincount(text, minlength=len(texts)))[:-1])]
+
+
+def overlap(a: bytes, b: bytes) -> float:
+    """The Jaccard similarity of two results of ``bag_sets``."""
+    x, y = np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32)
+    if not len(x) or not len(y):
+        return 0.0
+    shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return shared / (len(x) + len(y) - shared)
 
 
-def linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def linked(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of nodes whose bags overlap by ``similarity`` or more."""
 
     @F.pandas_udf("double")
     def compared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([overlap(x, y) for x, y in zip(a, b)])
 
-    one, other = (texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
-    return pairs.join(one, "a").join(other, "b").filter(compared("text_a", "text_b") >= similarity).select("a", "b")
+    one, other = (contents.select(F.col("node").alias(k), F.col("bag").alias(f"bag_{k}")) for k in "ab")
+    return pairs.join(one, "a").join(other, "b").filter(compared("bag_a", "bag_b") >= similarity).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -143,6 +163,24 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def bags_of(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000) -> DataFrame:
+    """(node, bag) of the rows whose doc_id is in ``ids``, once per node.
+
+    Up to ``most_sent`` ids, about 16 MB, are sent to all executors, which spares a shuffle of all texts.
+    """
+
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in pieces(batches, "text", 2_000_000):
+            texts = [t or "" for t in rows["text"]]
+            yield pd.DataFrame({"node": list(map(node_of, map(byte_words, texts))), "bag": bag_sets(texts)})
+
+    ids = stored(ids.select(F.col("doc_id").alias("_doc")).distinct(), "candidate-ids")
+    if ids.count() <= most_sent:
+        ids = F.broadcast(ids)
+    return stored(docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select(
+        "text").mapInPandas(named, "node binary, bag binary").dropDuplicates(["node"]), "candidate-bags")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, group, n_links) for every row of ``docs``: documents of one group are linked by near-duplicates.
 
@@ -152,43 +190,47 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rows and ids are kept; an empty table gives an empty table.
     """
     rows = stored(signed(docs), "signatures")
-    nodes = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"),
-                                     F.first("bands").alias("bands"))
-    bands = stored(nodes.select("node", "doc_id", "bits", F.posexplode("bands").alias("band", "key")), "bands")
-    shared = stored(bands.groupBy("band", "key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter(
-        "least != most").drop("most"), "shared-bands")
-    members = stored(bands.join(shared, ["band", "key"]), "band-members")
-
-    # The node of its bands with which each node shares most bands.
-    first = members.filter("node != least").groupBy("node", "least").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
+    nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"),
+                                            F.first("bands").alias("bands")), "nodes")
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most")
+    members = stored(keys.join(shared.select("key", "least"), "key"), "band-members")
+    contents = bags_of(docs, nodes.join(members.select("node").distinct(), "node").select("doc_id"))
+
+    # First each node meets the one node of its bands with which it shares most of them.
+    pairs = members.filter("node != least").groupBy("node", "least").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
         F.max_by("least", F.struct("n", "least")).alias("b")).select(F.col("node").alias("a"), "b")
-    wanted = members.select("doc_id").distinct().withColumnRenamed("doc_id", "_doc")
-
-    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            part["node"] = [hashlib.blake2b(b" ".join(byte_words(t)), digest_size=16).digest() for t in part["text"]]
-            yield part
-
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select("text").mapInPandas(
-        named, "text string, node binary").dropDuplicates(["node"]), "candidate-texts")
-    links = stored(linked(first, texts, similarity), "first-links")
-    groups = components(links)
-
-    # Bands whose nodes are still in several groups: all nodes outside the largest group against all of other groups.
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = (placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band", "key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-        .filter("groups > 1").drop("groups"))
-    mixed_bands = stored(placed.join(main, ["band", "key"]).select(
-        "band", "key", "node", "bits", "component", (F.col("component") == F.col("main")).alias("is_main")), "mixed-bands")
-    a, b = mixed_bands.filter("not is_main").alias("a"), mixed_bands.alias("b")
+    links = stored(linked(pairs, contents, similarity), "links")
+    for turn in range(TURNS + 1):
+        # In each band, one node of every group, another one each time, meets one of the band's largest group.
+        groups = components(links)
+        placed = stored(members.join(groups, "node", "left").select(
+            "key", "node", F.coalesce("component", "node").alias("component")), "placed")
+        parts = placed.groupBy("key", "component").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("a"))
+        main = parts.groupBy("key").agg(F.max(F.struct("n", "component", F.col("a").alias("b"))).alias("main"),
+                                        F.count(F.lit(1)).alias("parts")).filter("parts > 1").select("key", "main")
+        split = stored(parts.join(main, "key").select(
+            "key", "component", "a", "main.b", F.col("main.component").alias("main")), "split-bands")
+        if turn == TURNS:
+            break
+        new = stored(linked(split.filter("component != main").select("a", "b").distinct(), contents, similarity), "new-links")
+        if new.isEmpty():
+            break
+        links = stored(links.unionByName(new), "links")
+
+    # What is still apart is compared in full: all nodes outside a band's largest group against those of other groups,
+    # in the first band that both share.
+    apart = stored(placed.join(split.select("key", "main").distinct(), "key").join(
+        nodes.select("node", "bits", "bands"), "node"), "apart")
+    a, b = apart.filter("component != main").alias("a"), apart.alias("b")
     different = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(3)), F.lit(0))
-    rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                  & (F.col("b.is_main") | (F.col("a.component") < F.col("b.component")))
-                  & (F.col("a.component") != F.col("b.component")) & (different <= MOST_DIFFERENT_BITS))
-    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    links = stored(links.unionByName(linked(rest, texts, similarity)), "all-links")
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+                  & ((F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component")))
+                  & (different <= MOST_DIFFERENT_BITS)
+                  & (F.array_intersect("a.bands", "b.bands")[0] == F.col("a.key"))).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    links = stored(links.unionByName(linked(rest, contents, similarity)), "links")
     groups = components(links)
     counts = links.select("a").unionByName(links.select(F.col("b").alias("a"))).groupBy(F.col("a").alias("node")).agg(
         F.count(F.lit(1)).alias("n_links"))
