@@ -151,8 +151,8 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                 out.append(part)
             yield pd.concat(out)
 
-    kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, guess("text").alias("_guess")).select("*", "_guess.*").drop("_guess")
+    kept = F.struct(*[c for c in docs.columns if c not in ("lang_pred", "score")])
+    return docs.select(kept.alias("row"), guess("text").alias("guess")).select("row.*", "guess.*")
 
 
 def is_held_out() -> Column:

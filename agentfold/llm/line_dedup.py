@@ -97,7 +97,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5
         runs.add(batch if high is None else batch.filter(F.col("doc_id") <= high))
     repeated = stored(runs.repeated(), "repeated-lines")
     drops = (entries.join(repeated, "line").filter(F.col("doc_id") < F.col("last_doc"))
-             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_drop")))
+             .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def kept(texts: pd.Series, drop: pd.Series) -> pd.DataFrame:
@@ -109,10 +109,12 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5
             out.append((b"\n".join(stay).decode(), len(lines), len(lines) - len(stay)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    own = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    rows = docs.join(drops, docs["doc_id"] == drops["_doc"], "left").withColumn("_kept", kept("text", "_drop"))
-    return rows.select(*own, "_kept.*").select(
-        *[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+    # As one struct, the columns of docs can't clash with those added here.
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*names).alias("row")).join(drops, F.col("row.doc_id") == F.col("id"), "left").select(
+        "row", kept("row.text", "lines").alias("kept"))
+    return rows.select(*[F.col("kept.text" if c == "text" else f"row.`{c}`").alias(c) for c in names],
+                       "kept.n_lines", "kept.n_dropped")
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     they don't shorten each other. A row without doc_id stays as it is and shortens none. An empty table gives an
     empty table.
     """
+    docs = docs.select("doc_id", "text")
     found = find_runs(docs)
     repeated = found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter(
         "least < most").select("key")
@@ -149,7 +150,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             out.append((len(raw), int(removed.sum()), spans, np.frombuffer(raw, dtype=np.uint8)[~removed].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.select("doc_id", "text").join(cuts, (F.col("doc_id") == F.col("_doc")) & (
+    rows = docs.join(cuts, (F.col("doc_id") == F.col("_doc")) & (
         F.crc32("text") == F.col("_part")), "left")
     return rows.select("doc_id", cut("text", "cuts").alias("_cut")).select("doc_id", "_cut.*")
 

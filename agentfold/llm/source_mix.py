@@ -116,8 +116,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     share doc_id and source are taken or left together. An empty table gives an empty table. The choice depends on
     ``seed`` and the rows alone, so that reruns agree.
     """
-    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size")), "mix-sizes")
     targets = stored(source_targets(sized, weights, share), "mix-targets")
     asked = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     items = (sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")).alias("a")
@@ -127,13 +127,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     extra = rounded(items.filter("size > 0 and part > 0"), seed)
     copies = stored(items.alias("a").join(extra.alias("b"), F.col("a.doc_id").eqNullSafe(F.col("b.doc_id"))
                                           & F.col("a.source").eqNullSafe(F.col("b.source")), "left")
-                    .select(F.col("a.doc_id").alias("_doc"), F.col("a.source").alias("_source"), "source_size", "target",
+                    .select(F.col("a.doc_id").alias("id"), F.col("a.source").alias("source"), "source_size", "target",
                             F.when(F.col("size") > 0, F.col("whole") + F.coalesce("extra", F.lit(0))).otherwise(0)
                             .cast("int").alias("copies")), "mix-copies")
-    added = ["size", "source_size", "target", "copies"]
-    rows = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    return rows.join(copies, rows["doc_id"].eqNullSafe(copies["_doc"]) & rows["source"].eqNullSafe(copies["_source"])
-                     ).drop("_doc", "_source")
+    # As one struct, the columns of docs can't clash with those added here.
+    own = docs.drop("size", "source_size", "target", "copies")
+    rows = own.select(F.struct(*own.columns).alias("row"), words.alias("size"))
+    return rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")) & F.col("row.source").eqNullSafe(F.col("source"))
+                     ).select("row.*", "size", "source_size", "target", "copies")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
