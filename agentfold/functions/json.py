@@ -89,14 +89,8 @@ def string_items(text: Column) -> Column:
     A JSON array of strings is read as such; any other text is split on
     commas.  Items are trimmed and empty items dropped; case is kept.
     """
-    parsed = F.try_parse_json(text)
-    from_json = F.when(
-        parsed.isNotNull() & kind(parsed).startswith("ARRAY"),
-        F.transform(
-            F.try_variant_get(parsed, "$", "array<variant>"),
-            lambda e: as_string(e),
-        ),
-    )
+    elements = as_array(parse_strict(text)[1])
+    from_json = F.when(F.forall(elements, lambda e: kind(e) == "STRING"), F.transform(elements, as_string))
     items = F.coalesce(from_json, F.split(text, ","))
     trimmed = F.transform(items, lambda s: strip_ws(s))
     return F.filter(trimmed, lambda s: s.isNotNull() & (F.length(s) > 0))

@@ -76,13 +76,17 @@ def event_arrival_lag(first: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_agents(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct agents per UTC event day (HyperLogLog++, relative error ``rsd``)."""
-    return (
-        feed.filter(F.col("agent_id").isNotNull() & F.col("event_ts").isNotNull())
-        .groupBy(F.to_date("event_ts").alias("day"))
-        .agg(F.approx_count_distinct("agent_id", rsd).alias("active_agents"))
-    )
+def approx_daily_active_agents(feed: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Estimated distinct agents per UTC event day (HyperLogLog++, relative error ``rsd``).
+
+    Days with few agents are counted exactly: all whose estimate is under twice ``exact_below``.
+    """
+    seen = feed.filter(F.col("agent_id").isNotNull() & F.col("event_ts").isNotNull()).select(
+        F.to_date("event_ts").alias("day"), "agent_id")
+    estimates = seen.groupBy("day").agg(F.approx_count_distinct("agent_id", rsd).alias("estimate"))
+    small = estimates.filter(F.col("estimate") < 2 * exact_below).select("day")
+    exact = seen.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("agent_id").alias("exact"))
+    return estimates.join(exact, "day", "left").select("day", F.coalesce("exact", "estimate").alias("active_agents"))
 
 
 def latest_event(events: DataFrame) -> DataFrame:

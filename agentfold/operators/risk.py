@@ -155,7 +155,9 @@ def use_case_rollup(use_cases: DataFrame, latest: DataFrame, bands) -> DataFrame
     )
     roll = per_agent.groupBy("identifier").agg(
         F.count_distinct("agent_id").cast("int").alias("no_of_associated_agents"),
-        F.round(F.avg("blended_risk_score"), 2).cast("decimal(10,2)").alias("blended_risk_score"),
+        # The mean in hundredths, rounded once from whole numbers.
+        F.expr("cast(((2 * sum(cast(blended_risk_score * 100 as bigint)) + count(blended_risk_score)) "
+               "div nullif(2 * count(blended_risk_score), 0)) / 100bd as decimal(10,2))").alias("blended_risk_score"),
         F.max("blended_risk_score").alias("agent_risk_exposure_are"),
     )
     j = use_cases.join(roll, "identifier", "left")

@@ -146,11 +146,6 @@ def event_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return E.event_volume_anomalies(Layers(spark, root).first_events)
 
 
-def normalize_event_status(spark: SparkSession, root: str) -> DataFrame:
-    """Event statuses trimmed and lower-cased, flagging rows that change."""
-    return E.normalize_status(Layers(spark, root).events)
-
-
 # risk ------------------------------------------------------------------------
 def score_risk(spark: SparkSession, root: str) -> DataFrame:
     """Blended score and classes recomputed under the stored policy."""

@@ -24,7 +24,7 @@ def stream_event_append(spark: SparkSession, root: str) -> DataFrame:
 def stream_event_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event counts per type from the stream, dropping events more than a day late."""
     run = T.new_run_folder(configure(spark), "event-windows")
-    S.run_window_counts(spark, root, f"{run}/window_counts", f"{run}/_checkpoint")
+    S.run_window_counts(spark, root, f"{run}/core/agent_governance_events", f"{run}/window_counts", f"{run}/_checkpoint")
     return S.read_counts(spark, f"{run}/window_counts")
 
 

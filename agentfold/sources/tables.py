@@ -54,7 +54,7 @@ def write_table(df: DataFrame, path: str, day_of: str | None, mode: str = "appen
     """Write rows to a table; with ``cluster`` rows are grouped by day first so each day gets few files."""
     data = with_day(df, day_of)
     if day_of is not None and cluster:
-        data = data.repartition(DAY)
+        data = data.hint("rebalance", DAY)
     _writer(data, day_of, max_records_per_file).mode(mode).save(path)
 
 
@@ -91,10 +91,10 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, day_of: str, d
     day_list = spark.createDataFrame([(d,) for d in wanted], f"{DAY} date")
     target = with_day(rows, day_of).join(F.broadcast(day_list), DAY, "left_semi")
     stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    _writer(target.repartition(DAY), day_of).mode("overwrite").save(stage)
+    _writer(target.hint("rebalance", DAY), day_of).mode("overwrite").save(stage)
     staged = spark.read.format("parquet").schema(target.schema).load(stage)
     (
-        _writer(staged.repartition(DAY), day_of)
+        _writer(staged.hint("rebalance", DAY), day_of)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .save(path)

@@ -35,7 +35,9 @@ def event_stream(spark: SparkSession, source_dir: str, glob: str = "governance_e
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.format("parquet").schema(schema).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -56,7 +58,7 @@ def append_new_events(batch: DataFrame, batch_id: int, log_path: str) -> DataFra
     stored = _read_or_empty(spark, log_path, LOG_SCHEMA).filter(F.col(BATCH) < batch_id)
     new = E.append_governance_events(batch, existing=stored)
     new = new.withColumn(DAY, F.to_date("created_ts")).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    _overwrite_batch(new.repartition(DAY), log_path, [DAY, BATCH])
+    _overwrite_batch(new.hint("rebalance", DAY), log_path, [DAY, BATCH])
     return _read_or_empty(spark, log_path, LOG_SCHEMA).filter(F.col(BATCH) == batch_id)
 
 
@@ -124,40 +126,26 @@ def read_latest_status(spark: SparkSession, status_path: str) -> DataFrame:
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, events long, _batch long"
 
 
-def window_counts(stream: DataFrame, max_lag: str = "24 hours", width: str = "1 hour") -> DataFrame:
-    """Hourly counts per event type of first arrivals at most ``max_lag`` late.
+def add_window_counts(batch: DataFrame, batch_id: int, log_path: str, counts_path: str, max_lag: str = "24 hours",
+                      width: str = "1 hour") -> None:
+    """Write the batch's share of the counts per window and type.
 
-    The watermark on event time bounds both the de-duplication state and the
-    window state: anything older than ``max_lag`` behind the newest event is
-    already excluded by the lateness rule.
+    An event counts once, with its first arrival, if that is at most ``max_lag`` late. Whether it has arrived before is
+    looked up in the stored log, so the result doesn't depend on how the feed is cut into batches.
     """
-    on_time = stream.filter(
-        F.col("event_ts").isNotNull()
-        & (F.col("received_at") <= F.col("event_ts") + F.expr(f"INTERVAL {max_lag}"))
-    )
-    deduped = on_time.withWatermark("event_ts", max_lag).dropDuplicatesWithinWatermark(["governance_event_id"])
-    return deduped.groupBy(F.window("event_ts", width), "event_type").agg(F.count(F.lit(1)).alias("events"))
-
-
-def upsert_counts(batch: DataFrame, batch_id: int, counts_path: str) -> None:
-    """Merge updated window rows into the counts table, as a snapshot for this batch."""
-    spark = batch.sparkSession
-    prior = _read_or_empty(spark, counts_path, COUNTS_SCHEMA).filter(F.col(BATCH) < batch_id)
-    last = prior.agg(F.max(BATCH)).first()[0]
-    prior = prior.filter(F.col(BATCH) == last).drop(BATCH) if last is not None else prior.drop(BATCH)
-    upd = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                       "event_type", "events")
-    merged = prior.join(upd.select("window_start", "event_type"), ["window_start", "event_type"], "left_anti")
-    merged = merged.unionByName(upd).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    _overwrite_batch(merged, counts_path, [BATCH])
+    new = append_new_events(batch, batch_id, log_path)
+    on_time = new.filter(F.col("created_ts") <= F.col("event_ts") + F.expr(f"INTERVAL {max_lag}"))
+    share = on_time.groupBy(F.window("event_ts", width), "event_type").agg(F.count(F.lit(1)).alias("events")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "event_type", "events",
+        F.lit(batch_id).cast("long").alias(BATCH))
+    _overwrite_batch(share, counts_path, [BATCH])
 
 
-def run_window_counts(spark: SparkSession, source_dir: str, counts_path: str, checkpoint: str,
+def run_window_counts(spark: SparkSession, source_dir: str, log_path: str, counts_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     q = (
-        window_counts(event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: upsert_counts(df, bid, counts_path))
+        event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, bid: add_window_counts(df, bid, log_path, counts_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -166,6 +154,6 @@ def run_window_counts(spark: SparkSession, source_dir: str, counts_path: str, ch
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    s = _read_or_empty(spark, counts_path, COUNTS_SCHEMA)
-    last = s.agg(F.max(BATCH)).first()[0]
-    return s.filter(F.col(BATCH) == last).drop(BATCH)
+    """The counts over all batches."""
+    return _read_or_empty(spark, counts_path, COUNTS_SCHEMA).groupBy("window_start", "window_end", "event_type").agg(
+        F.sum("events").alias("events"))
