@@ -30,7 +30,7 @@ MARK = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 # What a Python worker has found out about pairs of pieces and words, by model; it outlives a task. MOST entries each.
 REMEMBERED: dict[str, tuple[dict[tuple[str, str], bool], dict[str, bytes]]] = {}
-MOST = 500_000
+MOST = 200_000
 
 
 class PieceModel:
@@ -203,7 +203,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     @F.pandas_udf("array<int>")
     def to_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = pieces([texts.to_frame("text").reset_index(drop=True)], "text", 8_000_000)
+            parts = pieces([texts.to_frame("text").reset_index(drop=True)], "text", 2_000_000)
             yield pd.Series([x for rows in parts for x in model.encode(list(rows["text"]))], dtype=object)
 
     return docs.select(*[docs[c] for c in docs.columns if c != "ids"], to_ids("text").alias("ids"))
