@@ -30,7 +30,7 @@ MARK = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 # What a Python worker has found out about pairs of pieces and words, by model; it outlives a task. MOST entries each.
 REMEMBERED: dict[str, tuple[dict[tuple[str, str], bool], dict[str, bytes]]] = {}
-MOST = 200_000
+MOST = 400_000
 
 
 class PieceModel:
