@@ -2,7 +2,7 @@
 
 Every window of LENGTH bytes belongs to the smallest hash among the short strings inside it. Windows in a row with the
 same smallest hash form a run, and equal stretches of text fall into equal runs, save at their ends. So most repeats
-are found by comparing one hash per run, about twenty bytes apart. Only where one short string leads to several
+are found by comparing one hash per run, about fourteen bytes apart. Only where one short string leads to several
 different runs are the windows themselves compared, once per distinct run.
 """
 
@@ -19,44 +19,69 @@ from pyspark.sql import functions as F
 from agentfold.llm.base import documents, mixed, pieces, stored
 
 LENGTH = 50
-SHORT = 12
+SHORT = 24
 LONGEST_RUN = 48
-SEGMENT = 1 << 20
+SEGMENT, BLOCK = 1 << 20, 1 << 14
 BASE = 0x9E3779B97F4A7C15
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-def window_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of LENGTH bytes its own hash, and the smallest hash of a string of SHORT bytes inside it."""
-    joined = {1: BYTES[np.frombuffer(raw, dtype=np.uint8)]}
-
-    def join(a: int, b: int) -> None:
-        x, y = joined[a], joined[b]
-        n = len(raw) - a - b + 1
-        joined[a + b] = x[:n] * np.uint64(pow(BASE, b, 1 << 64)) + y[a : a + n]
-
-    for a, b in ((1, 1), (2, 2), (4, 4), (8, 4), (8, 8), (16, 16), (16, 2), (32, 18)):
-        join(a, b)
-    low, width, span = mixed(joined[SHORT]), 1, LENGTH - SHORT + 1
-    while width < span:
-        step = min(width, span - width)
-        low = np.minimum(low[:-step], low[step:])
-        width += step
-    return mixed(joined[LENGTH]), low
-
-
-def runs(raw: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(start, size, key, run) of the runs of windows of a text: where they start, how many windows, and two hashes."""
+    n = len(raw) - LENGTH + 1
+    own, lowest = np.empty(n, dtype=np.uint64), np.empty(n, dtype=np.uint64)
+    for at in range(0, n, BLOCK):  # Blocks that fit the processor's cache.
+        joined = {1: BYTES[raw[at : at + BLOCK + LENGTH - 1]]}
+        for a, b in ((1, 1), (2, 2), (4, 4), (8, 8), (16, 8), (24, 24), (48, 2)):
+            size = len(joined[1]) - a - b + 1
+            joined[a + b] = joined[a][:size] * np.uint64(pow(BASE, b, 1 << 64)) + joined[b][a : a + size]
+        low, width, span = mixed(joined[SHORT]), 1, LENGTH - SHORT + 1
+        while width < span:
+            step = min(width, span - width)
+            low = np.minimum(low[:-step], low[step:])
+            width += step
+        own[at : at + BLOCK], lowest[at : at + BLOCK] = mixed(joined[LENGTH]), low
+    return own, lowest
+
+
+def runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, start, size, key, run) of the runs of windows of texts: where they start, how many windows, two hashes."""
+    raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    ends = np.cumsum([len(t) for t in texts])
+    begins = ends - [len(t) for t in texts]
     for at in range(0, len(raw) - LENGTH + 1, SEGMENT):
         own, low = window_hashes(raw[at : at + SEGMENT + LENGTH - 1])
-        start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-        size = np.diff(np.append(start, len(low)))
+        new = np.concatenate([[True], low[1:] != low[:-1]])
+        new[begins[(begins >= at) & (begins < at + len(low))] - at] = True
+        start = np.flatnonzero(new)
+        text = np.searchsorted(begins, start + at, side="right") - 1
+        # Windows that reach into the next text don't count.
+        size = np.minimum(np.append(start[1:], len(low)), ends[text] - LENGTH + 1 - at) - start
+        text, start, size = text[size > 0], start[size > 0], size[size > 0]
         parts = -(-size // LONGEST_RUN)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start, size = np.repeat(start, parts) + nth * LONGEST_RUN, np.repeat(size, parts) - nth * LONGEST_RUN
-        size = np.minimum(size, LONGEST_RUN)
+        text, start = np.repeat(text, parts), np.repeat(start, parts) + nth * LONGEST_RUN
+        size = np.minimum(np.repeat(size, parts) - nth * LONGEST_RUN, LONGEST_RUN)
         # The first and the last window cover all bytes of a run.
-        yield start + at, size, low[start], mixed(mixed(own[start] + size.astype(np.uint64)) + own[start + size - 1])
+        yield text, start + at - begins[text], size, low[start].view(np.int64), mixed(
+            mixed(own[start] + size.astype(np.uint64)) + own[start + size - 1]).view(np.int64)
+
+
+def long_enough(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(
+        f"doc_id is not null and octet_length(text) >= {LENGTH}")
+
+
+def repeated_keys(docs: DataFrame) -> DataFrame:
+    """(key) of the runs that occur twice or more, be it in one text."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in pieces(batches, "text"):
+            for _, _, _, key, _ in runs([t.encode() for t in rows["text"]]):
+                yield pd.DataFrame({"key": key})
+
+    return long_enough(docs).select("text").mapInPandas(found, "key long").groupBy("key").agg(
+        F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
@@ -64,69 +89,66 @@ def find_runs(docs: DataFrame) -> DataFrame:
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches, "text"):
-            parts = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                raw = text.encode()
-                for start, size, key, run in runs(raw):
-                    same = np.broadcast_to(np.array([[doc_id], [zlib.crc32(raw)]]), (2, len(start)))
-                    parts.append(np.concatenate([[key.view(np.int64), run.view(np.int64)], same, [start, size]]))
-            yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["key", "run", "doc_id", "part", "start", "size"])
-
-    usable = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(
-        f"doc_id is not null and octet_length(text) >= {LENGTH}")
-    return usable.mapInPandas(found, "key long, run long, doc_id long, part long, start long, size long")
+            texts = [t.encode() for t in rows["text"]]
+            ids, parts = rows["doc_id"].to_numpy(), np.array(list(map(zlib.crc32, texts)), dtype=np.int64)
+            for text, start, size, key, run in runs(texts):
+                yield pd.DataFrame({"key": key, "run": run, "doc_id": ids[text], "part": parts[text], "start": start,
+                                    "size": size})
+
+    return long_enough(docs).mapInPandas(found, "key long, run long, doc_id long, part long, start long, size long")
 
 
 def first_windows(docs: DataFrame, samples: DataFrame) -> DataFrame:
-    """(run, firsts): for each window of the sampled runs, the smallest doc_id with such a window.
+    """(run, firsts): for each window of the sampled runs, the smallest doc_id with such a window, if it is not alone.
 
     ``samples`` has one place (doc_id, part, start, size) for every distinct run; it holds the smallest doc_id.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches, "text"):
-            parts = []
             for doc_id, text, places in zip(rows["doc_id"], rows["text"], rows["places"]):
-                raw, begun = text.encode(), -1
+                raw, begun, out = np.frombuffer(text.encode(), dtype=np.uint8), -1, []
                 for start, size, run in sorted((p["start"], p["size"], p["run"]) for p in places):
                     if start // SEGMENT != begun:
                         begun = start // SEGMENT
-                        own, _ = window_hashes(raw[begun * SEGMENT : (begun + 1) * SEGMENT + LENGTH - 1])
-                    nth = np.arange(size)
-                    parts.append(np.stack([np.full(size, run), nth, own.view(np.int64)[start % SEGMENT + nth], np.full(size, doc_id)]))
-            yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["run", "nth", "window", "first"])
+                        own = window_hashes(raw[begun * SEGMENT : (begun + 1) * SEGMENT + LONGEST_RUN + LENGTH])[0].view(np.int64)
+                    out.append((run, doc_id, own[start % SEGMENT : start % SEGMENT + size]))
+                yield pd.DataFrame(out, columns=["run", "doc_id", "windows"])
 
     places = samples.groupBy(F.col("doc_id").alias("_doc"), F.col("part").alias("_part")).agg(
         F.collect_list(F.struct("run", "start", "size")).alias("places"))
-    windows = stored(docs.join(places, (F.col("doc_id") == F.col("_doc")) & (F.crc32("text") == F.col("_part"))).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", "places").dropDuplicates(["doc_id", "text"]).mapInPandas(
-        hashed, "run long, nth long, window long, first long"), "windows")
-    firsts = windows.groupBy("window").agg(F.min("first").alias("first"))
-    return windows.drop("first").join(firsts, "window").groupBy("run").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("nth", "first"))), lambda w: w["first"]).alias("firsts"))
+    packed = stored(docs.join(places, (F.col("doc_id") == F.col("_doc")) & (F.crc32("text") == F.col("_part"))).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", "places", "_part").dropDuplicates(["doc_id", "_part"]).drop("_part").mapInPandas(
+        hashed, "run long, doc_id long, windows array<long>"), "windows")
+    firsts = packed.select("doc_id", F.explode("windows").alias("window")).groupBy("window").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("window", "first")
+    return packed.select("run", F.posexplode("windows").alias("nth", "window")).join(firsts, "window").groupBy("run").agg(
+        F.map_from_entries(F.collect_list(F.struct("nth", "first"))).alias("firsts"))
 
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, most_sent: int = 2_000_000) -> DataFrame:
     """Remove every byte inside a string of LENGTH bytes that also starts in a document with a smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed stretches) and kept, the other bytes, for every row of ``docs``.
     Strings are judged on the texts as given. A null text counts as empty. Rows that share a doc_id are one document:
     they don't shorten each other. A row without doc_id stays as it is and shortens none. An empty table gives an
-    empty table.
+    empty table. Up to ``most_sent`` keys of repeated runs, 16 MB, are sent to all executors, which spares a shuffle of
+    all runs.
     """
     docs = docs.select("doc_id", "text")
-    found = find_runs(docs)
-    repeated = found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter(
-        "least < most").select("key")
-    shared = stored(found.join(repeated, "key"), "shared-runs")
+    repeated = stored(repeated_keys(docs), "repeated-keys")
+    if repeated.count() <= most_sent:
+        repeated = F.broadcast(repeated)
+    shared = stored(find_runs(docs).join(repeated, "key", "left_semi"), "shared-runs")
     distinct = stored(shared.groupBy("key", "run").agg(
         F.min(F.struct("doc_id", "part", "start", "size")).alias("place")).select("key", "run", "place.*"), "distinct-runs")
     varied = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
     firsts = first_windows(docs, distinct.join(varied, "key"))
+    # A run's windows stand first where the run does, unless other runs hold them too.
     known = distinct.select("run", F.col("doc_id").alias("first")).join(firsts, "run", "left")
-    gone = shared.join(known, "run").withColumn("gone", F.when(F.col("firsts").isNull(), F.when(
-        F.col("first") < F.col("doc_id"), F.sequence(F.lit(0), F.col("size").cast("int") - 1))).otherwise(F.filter(
-            F.sequence(F.lit(0), F.col("size").cast("int") - 1), lambda i: F.get("firsts", i) < F.col("doc_id"))))
+    places = F.sequence(F.lit(0), F.col("size").cast("int") - 1)
+    gone = shared.join(known, "run").withColumn("gone", F.when(F.col("first") < F.col("doc_id"), places).when(
+        F.col("firsts").isNotNull(), F.filter(places, lambda i: F.col("firsts")[i] < F.col("doc_id"))))
     cuts = gone.filter(F.size("gone") > 0).groupBy(F.col("doc_id").alias("_doc"), F.col("part").alias("_part")).agg(
         F.collect_set(F.struct("start", F.array_min("gone").alias("low"), F.array_max("gone").alias("high"),
                                F.when(F.size("gone") <= F.array_max("gone") - F.array_min("gone"), F.col("gone")).alias("gone"))
