@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC days, adaptive execution with skew handling.
+# Settings every job expects: UTC days, adaptive execution with skew handling, and small batches for Python, as texts
+# may be long.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that change results (time zone) or plans (AQE)."""
+    """Apply the settings that change results (time zone), plans (AQE) or memory (batches)."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark
