@@ -47,6 +47,8 @@ class PieceModel:
         order = {p: n for n, p in enumerate(sorted(self.scores, key=lambda p: -self.scores[p]))}
         self.halves = {p: h for p in self.scores if len(p) > 1 and (h := self._halves(p))} if merges else {}
         self.order = {p: order[p] for p in self.halves}
+        # One string for each piece, so that remembered pairs need none of their own.
+        self.known = {p: p for p in self.halves}
         self.reach: dict[str, int] = {}
         for p in self.halves if merges else self.scores:
             self.reach[p[-2:]] = max(len(p), self.reach.get(p[-2:], 1))
@@ -103,9 +105,9 @@ class PieceModel:
         Going back in time, the later of the two neighbours at the border is undone; no pair of neighbours that met
         there may form a piece before either of them merged with its other side.
         """
-        key = (before, piece)
-        if (known := self._follows.get(key)) is not None:
+        if (known := self._follows.get((before, piece))) is not None:
             return known
+        key = (self.known.get(before, before), self.known.get(piece, piece))
         if len(self._follows) > MOST:
             self._follows.clear()
         order, halves = self.order, self.halves
@@ -203,8 +205,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     @F.pandas_udf("array<int>")
     def to_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = pieces([texts.to_frame("text").reset_index(drop=True)], "text", 2_000_000)
-            yield pd.Series([x for rows in parts for x in model.encode(list(rows["text"]))], dtype=object)
+            for rows in pieces([texts.to_frame("text").reset_index(drop=True)], "text", 2_000_000):
+                yield pd.Series(model.encode(list(rows["text"])), dtype=object)
 
     return docs.select(*[docs[c] for c in docs.columns if c != "ids"], to_ids("text").alias("ids"))
 
