@@ -1,8 +1,8 @@
 """Risk scoring under a policy, and the latest assessment per agent.
 
 The policy is data: ``risk_weights`` (component -> weight) and ``risk_bands``
-(class -> lower bound).  Both are small fixed tables; they are read once with a
-size check and turned into column expressions, so applying them costs no join.
+(class -> lower bound).  Both have one row for each class or component; they are
+read once and turned into column expressions, so applying them costs no join.
 Stored scores and classes are never rewritten; recomputed values sit beside
 them.
 """
@@ -14,25 +14,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POLICY_ROW_LIMIT = 1000
 
-
-def _bounded_rows(df: DataFrame, limit: int = POLICY_ROW_LIMIT):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"policy table has more than {limit} rows")
-    return rows
+def _policy_rows(df: DataFrame):
+    return df.agg(F.collect_set(F.struct(*df.columns))).first()[0]
 
 
 def read_bands(bands: DataFrame) -> list[tuple[Decimal, str]]:
     """Bands as (lower_bound, class_name), ascending by bound."""
-    rows = _bounded_rows(bands.select("lower_bound", "class_name"))
+    rows = _policy_rows(bands.select("lower_bound", "class_name"))
     return sorted(((r["lower_bound"], r["class_name"]) for r in rows if r["lower_bound"] is not None),
                   key=lambda t: t[0])
 
 
 def read_weights(weights: DataFrame) -> dict[str, Decimal]:
-    rows = _bounded_rows(weights.select("component", "weight"))
+    rows = _policy_rows(weights.select("component", "weight"))
     return {r["component"]: r["weight"] for r in rows}
 
 

@@ -79,12 +79,13 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, start=
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, day_of: str, days: DataFrame,
-                 staging_root: str) -> None:
+                 staging_root: str, files_per_day: int | None = None) -> None:
     """Make the listed ``days`` of a table hold exactly ``rows`` (rows of other days are ignored).
 
     ``rows`` may be read from the table itself: it is first written to a staging
     folder, then moved in with a dynamic partition overwrite.  A listed day that
-    ends up without rows is overwritten with an empty partition.
+    ends up without rows is overwritten with an empty partition.  ``files_per_day``
+    fixes the number of files that a day's rows are spread over; by default it follows their size.
     """
     # The day list is calendar-sized metadata; fix it before the table changes under a lazy plan.
     wanted = sorted({r[DAY] for r in days.select(F.col(DAY)).distinct().collect() if r[DAY] is not None})
@@ -93,8 +94,15 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, day_of: str, d
     stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
     _writer(target.hint("rebalance", DAY), day_of).mode("overwrite").save(stage)
     staged = spark.read.format("parquet").schema(target.schema).load(stage)
+    if files_per_day and wanted:
+        # One task for each file.
+        part = F.pmod(F.xxhash64(*staged.columns), F.lit(files_per_day)).cast("int")
+        task = F.datediff(DAY, F.lit(wanted[0])) * files_per_day + part
+        placed = staged.repartitionById(((wanted[-1] - wanted[0]).days + 1) * files_per_day, task)
+    else:
+        placed = staged.hint("rebalance", DAY)
     (
-        _writer(staged.hint("rebalance", DAY), day_of)
+        _writer(placed, day_of)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .save(path)
@@ -112,12 +120,8 @@ def compact(spark: SparkSession, path: str, day_of: str, schema: str, staging_ro
     df = read_table(spark, path, schema=schema, keep_day=True)
     if days is not None:
         df = df.join(days.select(DAY).distinct(), DAY, "left_semi")
-    if files_per_day > 1:
-        df = df.repartition(F.col(DAY), (F.rand(7) * files_per_day).cast("int"))
-    else:
-        df = df.repartition(DAY)
     day_list = df.select(DAY).distinct()
-    replace_days(spark, df.drop(DAY), path, day_of, day_list, staging_root)
+    replace_days(spark, df.drop(DAY), path, day_of, day_list, staging_root, files_per_day)
 
 
 def partition_stats(spark: SparkSession, path: str, schema: str, extra=None) -> DataFrame:

@@ -32,3 +32,12 @@ def test_replace_days_empties_a_day_and_compaction_keeps_rows(spark, scratch):
     stats = T.partition_stats(spark, path, "id int, ts timestamp").collect()
     assert sum(r.row_count for r in stats) == 20
     assert sum(r.file_count for r in stats) < before_files
+
+
+def test_compaction_makes_the_files_asked_for(spark, scratch):
+    rows = [(i, dt.datetime(2025, 1, 1 + 4 * (i % 2))) for i in range(400)]
+    path, schema = f"{scratch}/t", "id int, ts timestamp"
+    T.write_table(spark.createDataFrame(rows, schema), path, "ts", mode="overwrite", max_records_per_file=20)
+    for files in (3, 1):
+        T.compact(spark, path, "ts", schema, staging_root=scratch, files_per_day=files)
+        assert [(r.row_count, r.file_count) for r in T.partition_stats(spark, path, schema).collect()] == [(200, files)] * 2
