@@ -40,6 +40,19 @@ def test_secrets_and_their_owners(spark):
     assert (got[0].n_copied, got[1].n_copied) == (1, 0)
 
 
+def test_secrets_in_many_repositories_of_one_owner(spark):
+    # Made-up credentials: one owner holds the first in three repositories, the second twice in one and once in another.
+    many, few = "zQ81kd02mmxp4477a", "pL55wd93kkvn1200b"
+    table = docs(spark, [f"token={many}"] * 3 + [f"token={few}"] * 3, ["a"] * 6).withColumn(
+        "repo", F.element_at(F.array(*map(F.lit, ["r1", "r2", "r3", "r1", "r1", "r2"])), F.col("doc_id").cast("int") + 1))
+    got = {r.doc_id: r for r in secret_scan.find_secrets(table, repository="repo", max_repositories=2).collect()}
+    assert [got[i].n_copied for i in range(6)] == [1, 1, 1, 0, 0, 0]
+    assert ["live" in {s.kind for s in got[i].spans} for i in range(6)] == [False] * 3 + [True] * 3
+    # Unless told otherwise, each document is a repository.
+    table = docs(spark, [f"token={many}"] * 11 + [f"token={few}"] * 10, ["a"] * 21)
+    assert [r.n_copied for r in secret_scan.find_secrets(table).orderBy("doc_id").collect()] == [1] * 11 + [0] * 10
+
+
 @pytest.fixture(scope="module")
 def model():
     return sentence_pieces.PieceModel.load(sentence_pieces.model_path())
