@@ -1,4 +1,4 @@
-"""Card files as a stream: each micro-batch is one ingestion run.
+"""Card files as a stream: each micro-batch is one ingestion run of its own.
 
 Statuses follow card order, not arrival order, so a late file may turn the
 next card of its agent from DUPLICATE to LOADED or back.  Each batch therefore
@@ -7,6 +7,10 @@ only the (day, batch) partitions whose rows changed status, together with its
 own new rows, in one dynamic partition overwrite from a staged copy.  Output
 partitions carry the batch id, so a replayed batch rewrites the same
 partitions with the same rows.
+
+A batch may hold files of several source runs. A card's ``ingest_id`` comes
+from its source run and path, so the same path listed by two runs gives two
+cards, and a file listed again by the same run loads once, also across batches.
 """
 
 from __future__ import annotations
@@ -40,13 +44,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str,
                  query_name: str = "stream") -> None:
     spark = batch.sparkSession
     run_id = stream_run_id(batch_id, query_name)
-    files = batch.dropDuplicates(["run_id", "file_path"]).withColumn("run_id", F.lit(run_id))
-    new = I.read_cards(files).persist()
     stored = _read_or_empty(spark, raw_path, RAW_SCHEMA).filter(F.col(BATCH) < batch_id)
+    new = (I.read_cards(batch).join(stored.select("ingest_id"), "ingest_id", "left_anti")
+           .withColumn("ingestion_run_id", F.lit(run_id)).persist())
     touched = new.filter(F.col("load_error_message").isNull()).select("agent_id").distinct()
     mine = stored.join(touched, "agent_id", "left_semi")
     unrouted = mine.drop("load_status", DAY, BATCH).unionByName(new)
-    routed = I.route_cards(unrouted).select("ingest_id", F.col("load_status").alias("_new_status"))
+    # Routing tells cards apart by run and path; in a batch of several source runs only the id does.
+    routed = I.route_cards(unrouted.withColumn("ingestion_run_id", F.col("ingest_id"))).select(
+        "ingest_id", F.col("load_status").alias("_new_status"))
     changed = mine.join(routed, "ingest_id").filter(~F.col("load_status").eqNullSafe(F.col("_new_status")))
     parts = changed.select(DAY, BATCH).distinct()
     rewritten = (
