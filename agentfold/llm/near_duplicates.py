@@ -182,12 +182,11 @@ def bags_of(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000) -> Data
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, group, n_links) for every row of ``docs``: documents of one group are linked by near-duplicates.
+    """(doc_id, group) for every row of ``docs``: documents of one group are linked by near-duplicates.
 
     Two texts are near-duplicates if their bags of five-word shingles overlap by ``similarity`` or more; a text under
-    five words is one shingle. ``group`` is the smallest doc_id in the group; n_links counts the links to other texts
-    that had to be followed to join the group. A null text, or one without words, is alone, as its own group. Repeated
-    rows and ids are kept; an empty table gives an empty table.
+    five words is one shingle. ``group`` is the smallest doc_id in the group. A null text, or one without words, is
+    alone, as its own group. Repeated rows and ids are kept; an empty table gives an empty table.
     """
     rows = stored(signed(docs), "signatures")
     nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"),
@@ -232,18 +231,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     links = stored(links.unionByName(linked(rest, contents, similarity)), "links")
     groups = components(links)
-    counts = links.select("a").unionByName(links.select(F.col("b").alias("a"))).groupBy(F.col("a").alias("node")).agg(
-        F.count(F.lit(1)).alias("n_links"))
 
-    found = rows.select("doc_id", "node").join(groups, "node", "left").join(counts, "node", "left").withColumn(
+    found = rows.select("doc_id", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = found.groupBy("component").agg(F.min("doc_id").alias("group"))
-    with_words = found.join(names, "component").select("doc_id", "group", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    with_words = found.join(names, "component").select("doc_id", "group")
     alone = docs.filter(F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))).select(
         F.col("doc_id").cast("long").alias("doc_id"))
-    return with_words.unionByName(alone.select("doc_id", F.col("doc_id").alias("group"), F.lit(0).cast("long").alias("n_links")))
+    return with_words.unionByName(alone.select("doc_id", F.col("doc_id").alias("group")))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Each document with its group of near-duplicates and its number of links."""
+    """Each document with its group of near-duplicates."""
     return near_duplicates(documents(spark, root))

@@ -47,7 +47,10 @@ def test_near_duplicates_form_groups(spark):
     base = prose(3, 300).split()
     near = [" ".join(["new" if i == at else w for i, w in enumerate(base)]) for at in (10, 150, 290)]
     texts = [prose(4), " ".join(base), *near, prose(4), " ".join(base[:150]), *ODD]
-    got = {r.doc_id: r.group for r in near_duplicates.near_duplicates(docs(spark, texts)).collect()}
+    found = near_duplicates.near_duplicates(docs(spark, texts))
+    # Members of a group are not all compared with each other, so no number of near-duplicates can be given.
+    assert found.columns == ["doc_id", "group"]
+    got = {r.doc_id: r.group for r in found.collect()}
     assert [got[i] for i in range(7)] == [0, 1, 1, 1, 1, 0, 6]
     assert [got[7 + i] - 7 for i in range(len(ODD))] == [0, 1, 2, 3, 4, 5, 6, 6]
 
