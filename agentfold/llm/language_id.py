@@ -21,6 +21,8 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 UNKNOWN = "und"
+# Documents of each language that a network learns from.
+LEARNT = 400
 
 
 def windows(text: str) -> np.ndarray:
@@ -107,14 +109,21 @@ class ByteNetwork:
         return [self.languages[i] for i in best], odds.max(axis=1) / odds.sum(axis=1)
 
 
-def train(docs: DataFrame, per_language: int = 400, per_document: int = 4) -> ByteNetwork | None:
+def labelled(docs: DataFrame, per_language: int, skip: int = 0) -> DataFrame:
+    """(lang, text) of ``per_language`` documents of each language at most, after the first ``skip`` by a hash of their ids."""
+    usable = docs.filter("lang is not null and text is not null and length(text) > 0")
+    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(
+        Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).filter(
+        (F.col("n") > skip) & (F.col("n") <= skip + per_language)))
+    # The chosen ids are at most per_language for each language, so that they can be broadcast at any size of corpus.
+    return usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
+
+
+def train(docs: DataFrame, per_language: int = LEARNT, per_document: int = 4) -> ByteNetwork | None:
     """Fit a network to ``per_language`` documents of each language at most, chosen by a hash of their ids.
 
     ``per_document`` windows of each, evenly spread over the text, come to the driver. None if no text has a language.
     """
-    usable = docs.filter("lang is not null and text is not null and length(text) > 0")
-    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).filter(F.col("n") <= per_language))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -123,9 +132,7 @@ def train(docs: DataFrame, per_language: int = 400, per_document: int = 4) -> By
                 some = all_of_it[np.unique(np.linspace(0, len(all_of_it) - 1, per_document).astype(int))]
                 yield pd.DataFrame({"lang": lang, "cell": [x.tobytes() for x in some]})
 
-    # The chosen ids are at most per_language for each language, so that they can be broadcast at any size of corpus.
-    found = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "lang", "text").mapInPandas(cut, "lang string, cell binary").toPandas().sort_values(["lang", "cell"])
+    found = labelled(docs, per_language).mapInPandas(cut, "lang string, cell binary").toPandas().sort_values(["lang", "cell"])
     if found.empty:
         return None
     cells = np.frombuffer(b"".join(found["cell"]), dtype=np.uint8).reshape(-1, WINDOW)
@@ -155,6 +162,17 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     return docs.select(kept.alias("row"), guess("text").alias("guess")).select("row.*", "guess.*")
 
 
+def least_scores(docs: DataFrame, network: ByteNetwork | None, share: float = 0.01, per_language: int = 400) -> dict[str, float]:
+    """For each language the score that all but a ``share`` of its own documents reach.
+
+    Taken from up to ``per_language`` labelled documents that ``train`` left out, as far as the network names their
+    language. A language with too few of these to tell (under 99 for a share of 0.01) is not in the result.
+    """
+    found = identify(labelled(docs, per_language, LEARNT), network).filter("lang = lang_pred").select("lang", "score").toPandas()
+    ranks = {lang: (int(share * (len(own) + 1)), sorted(own)) for lang, own in found.groupby("lang")["score"]}
+    return {lang: own[rank - 1] for lang, (rank, own) in ranks.items() if rank}
+
+
 def is_held_out() -> Column:
     """Whether a document belongs to the third that no network learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
