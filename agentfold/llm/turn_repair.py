@@ -120,15 +120,15 @@ def prepared(rows: DataFrame) -> tuple[DataFrame, list[str]]:
         "turn", "role", "_begin", "_hash"]
 
 
-def by_conversation(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, pd.DataFrame]]:
-    """Cut batches where conv_id changes; tells for each part whether it begins a conversation."""
+def by_conversation(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Cut batches where conv_id changes: whether the part begins a conversation, conv_id, and the other columns as lists."""
     last = ()
     for rows in batches:
-        ids = rows["conv_id"].to_numpy()
+        ids, *columns = (rows[c].tolist() for c in rows)
         cuts = [0, *(i for i in range(1, len(ids)) if ids[i] != ids[i - 1]), len(ids)]
         for low, high in zip(cuts, cuts[1:]):
             if low < high:
-                yield (ids[low],) != last, rows.iloc[low:high]
+                yield (ids[low],) != last, ids[low], *(column[low:high] for column in columns)
                 last = (ids[low],)
 
 
@@ -164,22 +164,22 @@ def plan_repairs(rows: DataFrame) -> DataFrame:
     def planned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
         done, now = [], None
-        for new, rows in by_conversation(batches):
+        for new, conv_id, times, initials, faults in by_conversation(batches):
             if new:
                 if now:
                     done.append(plan(*now))
                 if len(done) >= 1_000:
                     yield pd.DataFrame(done, columns=columns)
                     done = []
-                now = [rows["conv_id"].iat[0], "", dict.fromkeys(columns[2:5], 0), "", [0, 0, 0]]
+                now = [conv_id, "", dict.fromkeys(columns[2:5], 0), "", [0, 0, 0]]
             turns, codes = now[4], []
-            for turn, initial, fault in zip(rows["turn"], rows["initial"], rows["fault"]):
+            for turn, initial, fault in zip(times, initials, faults):
                 if fault:
                     now[2][fault] += 1
                 codes.append("x" if fault in ("blank", "duplicate") else initial.upper() if fault else initial)
                 if turn == turn and (not turns[2] or turn != turns[1]):
                     now[4] = turns = [turns[0] if turns[2] else turn, turn, turns[2] + 1]
-            now[1] += "".join(rows["initial"])
+            now[1] += "".join(initials)
             now[3] += "".join(codes)
         if now:
             yield pd.DataFrame([*done, plan(*now)], columns=columns)
@@ -199,17 +199,15 @@ def repaired_turns(rows: DataFrame, plans: DataFrame) -> DataFrame:
         plans.select("conv_id", "audit"), allowMissingColumns=True)
     placed = both.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.col("audit").isNull(), *order).select("conv_id", "turn", "role", "text", "audit")
-    names = {"u": "user", "a": "assistant"}
+    names, columns = {"u": "user", "a": "assistant"}, ["conv_id", "place", "turn", "role", "text", "edit"]
 
     def mended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for new, rows in by_conversation(batches):
-            out = []
+        out = []
+        for new, conv_id, turns, roles, texts, audits in by_conversation(batches):
             if new:  # The plan comes before the rows.
-                audit, at, state, place = rows["audit"].iat[0], 0, START, 0
+                audit, at, state, place = audits[0], 0, START, 0
                 last = len(audit.rstrip("I"))
-                rows = rows.iloc[1:]
-            conv_id = None if rows.empty else rows["conv_id"].iat[0]
-            for turn, role, text in zip(rows["turn"], rows["role"], rows["text"]):
+            for turn, role, text in list(zip(turns, roles, texts))[int(new):]:
                 while True:
                     edit, at = audit[at], at + 1
                     if edit != "D":
@@ -223,9 +221,10 @@ def repaired_turns(rows: DataFrame, plans: DataFrame) -> DataFrame:
                     initial, at, place = inserted(state), at + 1, place + 1
                     state = NEXT[initial][state]
                     out.append((conv_id, place, None, names[initial], "", "I"))
-            frame = pd.DataFrame(out, columns=["conv_id", "place", "turn", "role", "text", "edit"], dtype=object)
-            if out:
-                yield frame
+            if len(out) >= 1_000:
+                yield pd.DataFrame(out, columns=columns, dtype=object)
+                out = []
+        yield pd.DataFrame(out, columns=columns, dtype=object)
 
     return placed.mapInPandas(mended, "conv_id string, place long, turn long, role string, text string, edit string")
 
@@ -235,20 +234,20 @@ def digests(turns: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done, now = [], None
-        for new, rows in by_conversation(batches):
+        for new, conv_id, roles, texts in by_conversation(batches):
             if new:
                 if now:
                     done.append((now[0], now[1].hexdigest()))
                 if len(done) >= 1_000:
                     yield pd.DataFrame(done, columns=["conv_id", "repaired_sha256"])
                     done = []
-                now = rows["conv_id"].iat[0], hashlib.sha256()
-            lines = "\n".join(rows["role"] + ":" + rows["text"])
+                now = conv_id, hashlib.sha256()
+            lines = "\n".join(map(":".join, zip(roles, texts)))
             now[1].update(("" if new else "\n").encode() + lines.encode("utf-8", "surrogatepass"))
         if now:
             yield pd.DataFrame([*done, (now[0], now[1].hexdigest())], columns=["conv_id", "repaired_sha256"])
 
-    return turns.mapInPandas(hashed, "conv_id string, repaired_sha256 string")
+    return turns.select("conv_id", "role", "text").mapInPandas(hashed, "conv_id string, repaired_sha256 string")
 
 
 def repair_report(rows: DataFrame, conversations: DataFrame) -> DataFrame:
