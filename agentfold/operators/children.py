@@ -185,7 +185,8 @@ def _read(kind: str, v: Column) -> Column:
     if kind == JSON:
         return J.json_text(v)
     if kind == TS:
-        return F.try_to_timestamp(J.as_string(v))
+        # A time without a date would be read as one of today.
+        return F.when(J.as_string(v).rlike(r"^\s*[0-9]{4}-"), F.try_to_timestamp(J.as_string(v)))
     if kind == DEC:
         return score_value(J.plain_decimal_text(v))
     raise ValueError(kind)

@@ -181,13 +181,15 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: str, ts: str, take: di
     ver = ver.withColumn("_t", F.col("_v._hfrom")).withColumn("_kind", F.lit(0))
     fac = facts.withColumn("_k", F.col(key)).withColumn("_t", F.col(ts)).withColumn("_kind", F.lit(1))
     both = fac.unionByName(ver, allowMissingColumns=True).withColumn("_d", F.to_date("_t"))
-    w = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind")
+    # Of versions that start at one instant, the last one counts: the one that ends last.
+    last = F.coalesce("_v._hto", F.lit("9999-12-31").cast("timestamp"))
+    w = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind", last)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = both.withColumn("_in_day", F.last("_v", ignorenulls=True).over(w))
     days = (
         both.filter(F.col("_k").isNotNull() & F.col("_d").isNotNull())
         .groupBy("_k", "_d")
-        .agg(F.max_by("_v", F.col("_v._hfrom")).alias("_day_last"))
+        .agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct("_v._hfrom", last))).alias("_day_last"))
     )
     earlier = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("_k", "_d", F.last("_day_last", ignorenulls=True).over(earlier).alias("_carried"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from agentfold.functions import json as J
 
 
+# What stands between the scheme, or a user name, and the port or path of a URL.
+HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/]*\]|[^:/?#@\s]+)"
+
+
 def zero() -> Column:
     return F.lit(0).cast("long")
 
@@ -26,7 +30,7 @@ def server_inventory(servers: DataFrame, tools: DataFrame, prompts: DataFrame, r
     desc = servers.groupBy(F.col("identifier").alias("server_id")).agg(
         F.max_by("url", key).alias("_url"), F.count_distinct("agent_id").alias("agents")
     )
-    host = F.lower(F.try_parse_url(F.col("_url"), F.lit("HOST")))
+    host = F.lower(F.nullif(F.regexp_extract("_url", HOST, 1), F.lit("")))
     t = tools.groupBy(F.col("mcp_server_id").alias("server_id")).agg(
         F.count_distinct("agent_id", "tool_id").alias("tools"))
     p = prompts.groupBy(F.col("mcp_server_id").alias("server_id")).agg(
@@ -116,7 +120,9 @@ def _count(df: DataFrame, rule: str, table: str) -> DataFrame:
 
 def _overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     """Pairs of versions of one key whose intervals intersect, counted by a sweep over start/end events."""
-    v = history.select(key, "valid_from_ts", "valid_to_ts").withColumn("_id", F.monotonically_increasing_id())
+    # A version that ends when it starts was never in force.
+    lasting = history.filter("valid_to_ts is null or valid_from_ts < valid_to_ts")
+    v = lasting.select(key, "valid_from_ts", "valid_to_ts").withColumn("_id", F.monotonically_increasing_id())
     starts = v.select(key, F.col("valid_from_ts").alias("_t"), F.lit(1).alias("_o"), "_id", F.lit(1).alias("_d"))
     ends = v.filter(F.col("valid_to_ts").isNotNull()).select(
         key, F.col("valid_to_ts").alias("_t"), F.lit(0).alias("_o"), "_id", F.lit(-1).alias("_d"))

@@ -145,7 +145,9 @@ def config_change_log(configurations: DataFrame) -> DataFrame:
     names = [n for n, _ in CONFIG_FIELDS]
     prev = {n: "_prev_" + n for n in names}
     prev["valid_from_ts"] = "previous_valid_from_ts"
-    s = sequence(configurations.select("agent_id", "valid_from_ts", *names), ["agent_id"], ["valid_from_ts"],
+    # Versions that start at one instant follow each other in the order in which they end.
+    end = F.coalesce("valid_to_ts", F.lit("9999-12-31").cast("timestamp")).alias("_end")
+    s = sequence(configurations.select("agent_id", "valid_from_ts", end, *names), ["agent_id"], ["valid_from_ts", "_end"],
                  F.to_date("valid_from_ts"), prev=prev)
     changed = F.array_compact(F.array(*[
         F.when(~F.col(n).eqNullSafe(F.col("_prev_" + n)), F.lit(n)) for n in names

@@ -111,7 +111,7 @@ def quarantine_bad_values(spark: SparkSession, root: str) -> DataFrame:
     from agentfold.operators.children import quarantine_bad_values as q
 
     lay = Layers(spark, root)
-    return q(lay.raw_cards, lay.card_sequence)
+    return lay.set_aside("agent_ai_use_cases", q(lay.raw_cards, lay.card_sequence))
 
 
 # marts ---------------------------------------------------------------------
@@ -172,7 +172,10 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def use_case_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Use-case agent counts, blended risk, exposure, tier and classes."""
     lay = Layers(spark, root)
-    return R.use_case_rollup(lay.child("agent_ai_use_cases"), lay.latest_assessment, lay.bands)
+    cases = lay.child("agent_ai_use_cases")
+    found = R.use_case_rollup(cases, lay.latest_assessment, lay.bands)
+    # The filled table goes to a folder of its own, as it is made from the one without these columns.
+    return Layers(spark, root).stored("agent_ai_use_cases", cases.join(found, ["agent_id", "identifier"])).select(*found.columns)
 
 
 # relationships and checks --------------------------------------------------

@@ -1,13 +1,14 @@
-"""Core and curated tables derived from one input folder, built lazily.
+"""Raw, core and curated tables derived from one input folder.
 
-``Layers(spark, root)`` exposes every table the jobs read as a lazy DataFrame.
-Nothing runs until a caller triggers an action; Catalyst then prunes
-whatever columns and branches the final query does not use.
+``Layers(spark, root)`` builds a table when a job first asks for it. Raw, core and curated tables are written as Parquet,
+partitioned by their day, into a folder of this run, and read back: jobs then read only the columns and days that they
+need, and a lost executor costs no more than one table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ from agentfold.operators import history as H
 from agentfold.operators import ingest as I
 from agentfold.operators import marts as M
 from agentfold.operators import risk as R
+from agentfold.schemas import TABLES
 from agentfold.session import configure
 from agentfold.sources import feeds
+from agentfold.sources import tables as T
+from agentfold.sources.catalog import AT_ONCE
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -43,6 +47,23 @@ class Layers:
         self._events_feed = events_feed
         self._assessment_feed = assessment_feed
 
+    @cached_property
+    def folder(self) -> str:
+        """Where this run writes its tables."""
+        return T.new_run_folder(self.spark, "tables")
+
+    def stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``table`` by day, and read it back."""
+        path, day_of = T.table_path(self.folder, table), TABLES[table].day_of
+        T.write_table(rows, path, day_of, mode="overwrite")
+        return self.spark.read.schema(T.with_day(rows, day_of).schema).parquet(path).drop(T.DAY)
+
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that a table can't take next to the tables, and read them back."""
+        path = f"{self.folder}/quarantine/{name}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     # feeds -------------------------------------------------------------
     @cached_property
     def card_files(self) -> DataFrame:
@@ -75,8 +96,7 @@ class Layers:
     # raw ---------------------------------------------------------------
     @cached_property
     def raw_cards(self) -> DataFrame:
-        """The raw card table; kept for the job's life since every core table reads it."""
-        return keep(I.land_cards(self.card_files))
+        return self.stored("agent_card_json", I.land_cards(self.card_files))
 
     @cached_property
     def card_sequence(self) -> DataFrame:
@@ -85,24 +105,24 @@ class Layers:
 
     @cached_property
     def ingestion_log(self) -> DataFrame:
-        return I.summarize_runs(self.raw_cards, self.ingestion_runs)
+        return self.stored("ingestion_log", I.summarize_runs(self.raw_cards, self.ingestion_runs))
 
     # core --------------------------------------------------------------
     @cached_property
     def agents(self) -> DataFrame:
-        return keep(H.load_agents_history(self.raw_cards))
+        return self.stored("agents", H.load_agents_history(self.raw_cards))
 
     @cached_property
     def configurations(self) -> DataFrame:
-        return keep(H.load_configurations_history(self.raw_cards))
+        return self.stored("agent_configurations", H.load_configurations_history(self.raw_cards))
 
     @cached_property
     def identifications(self) -> DataFrame:
-        return keep(H.load_identifications(self.raw_cards))
+        return self.stored("agent_identifications", H.load_identifications(self.raw_cards))
 
     @cached_property
     def assessments(self) -> DataFrame:
-        return keep(H.load_risk_assessments(self.assessment_feed))
+        return self.stored("agent_risk_assessments", H.load_risk_assessments(self.assessment_feed))
 
     @cached_property
     def current_assessments(self) -> DataFrame:
@@ -114,28 +134,33 @@ class Layers:
 
     @cached_property
     def events(self) -> DataFrame:
-        return keep(E.append_governance_events(self.events_feed))
+        return self.stored("agent_governance_events", E.append_governance_events(self.events_feed))
 
     def child(self, table: str) -> DataFrame:
         key = "_child_" + table
         if key not in self.__dict__:
             if table == "agent_resource":
-                self.__dict__[key] = keep(C.extract_resources(self.raw_cards))
+                self.__dict__[key] = self.stored(table, C.extract_resources(self.raw_cards))
             else:
-                self.__dict__[key] = keep(C.extract_child(self.raw_cards, table, self.card_sequence))
+                self.__dict__[key] = self.stored(table, C.extract_child(self.raw_cards, table, self.card_sequence))
         return self.__dict__[key]
 
+    def children(self, *tables: str) -> dict[str, DataFrame]:
+        """Several child tables, written at the same time."""
+        self.card_sequence  # They all read it.
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            return dict(zip(tables, pool.map(self.child, tables)))
+
     def core(self) -> dict[str, DataFrame]:
-        d = {
-            "agents": self.agents,
-            "agent_configurations": self.configurations,
-            "agent_risk_assessments": self.assessments,
-            "agent_governance_events": self.events,
-        }
-        for t in ("agent_tools", "agent_data_sources", "agent_business_applications", "agent_business_processes",
-                  "agent_ai_models"):
-            d[t] = self.child(t)
-        return d
+        """The core tables that the overviews read. Those that don't need each other are written at the same time."""
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            feeds_only = [pool.submit(lambda name=name: getattr(self, name)) for name in ("assessments", "events")]
+            self.raw_cards
+            history = [pool.submit(lambda name=name: getattr(self, name)) for name in ("agents", "configurations")]
+            found = self.children("agent_tools", "agent_data_sources", "agent_business_applications",
+                                  "agent_business_processes", "agent_ai_models")
+            names = ("agent_risk_assessments", "agent_governance_events", "agents", "agent_configurations")
+            return found | {name: task.result() for name, task in zip(names, feeds_only + history)}
 
     @cached_property
     def latest_assessment(self) -> DataFrame:
@@ -164,10 +189,11 @@ class Layers:
         return next_midnight_after_arrivals(self)
 
     def agent_360(self, snapshot_ts=None) -> DataFrame:
-        return M.agent_360(self.core(), snapshot_ts or self.default_snapshot_ts)
+        return self.stored("agent_360", M.agent_360(self.core(), snapshot_ts or self.default_snapshot_ts))
 
     def risk_dashboard(self, snapshot_ts=None) -> DataFrame:
-        return M.risk_dashboard(self.core(), snapshot_ts or self.default_snapshot_ts)
+        return self.stored("agent_risk_dashboard", M.risk_dashboard(
+            self.core(), snapshot_ts or self.default_snapshot_ts))
 
 
 def next_midnight_after_arrivals(layers: Layers) -> str:
@@ -177,5 +203,6 @@ def next_midnight_after_arrivals(layers: Layers) -> str:
         layers.events_feed.agg(F.max(F.to_date("received_at"))).first()[0],
         layers.assessment_feed.agg(F.max(F.to_date("received_at"))).first()[0],
     ]
-    last = max(d for d in days if d is not None)
+    # Without any arrival, the first day that can be told.
+    last = max((d for d in days if d is not None), default=dt.date(1970, 1, 1))
     return (last + dt.timedelta(days=1)).strftime("%Y-%m-%d 00:00:00")

@@ -60,15 +60,3 @@ def diff_agent_snapshots(spark: SparkSession, root: str, t1: str | None = None,
         d1, d2 = _run_quarters(Layers(spark, root))
         t1, t2 = t1 or d1, t2 or d2
     return diff_snapshots(snapshot_at(spark, root, t1), snapshot_at(spark, root, t2))
-
-
-def daily_refresh(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """The overview for ``day`` (a UTC date; default the last arrival day) over everything that
-    arrived before that day ended, with ``snapshot_ts`` the next midnight."""
-    if day is None:
-        end = Layers(spark, root).default_snapshot_ts
-    else:
-        end = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).strftime("%Y-%m-%d 00:00:00")
-    a360 = snapshot_at(spark, root, end)
-    return a360.select("agent_id", "agent_name", "latest_risk_score", "latest_risk_class", "latest_event_status",
-                       "snapshot_ts")

@@ -9,7 +9,9 @@ data read out of itself.  Day filters reach the scan as partition filters.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,40 +80,89 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, start=
     return df if keep_day or DAY not in df.columns else df.drop(DAY)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """The new content of some days of a table, written to ``folder`` but not yet in place.
+
+    ``emptied`` are days that end up without rows. None stands for rows without a day.
+    """
+
+    folder: str
+    days: list[dt.date | None]
+    emptied: list[dt.date | None]
+
+
+def _days(rows: DataFrame) -> set[dt.date | None]:
+    """The days of ``rows``: calendar-sized metadata."""
+    return {r[0] for r in rows.select(DAY).distinct().collect()}
+
+
+def _of_days(rows: DataFrame, days: set[dt.date | None]) -> DataFrame:
+    known = [d for d in days if d is not None]
+    return rows.filter(F.col(DAY).isin(known) | (F.col(DAY).isNull() & F.lit(None in days)))
+
+
+def stage(spark: SparkSession, rows: DataFrame, day_of: str | None, staging_root: str, kept: DataFrame | None = None,
+          days: DataFrame | None = None) -> Staged:
+    """Write the new content of a table's days to a new folder: ``rows``, and those of ``kept`` on the days concerned.
+
+    These are the days of ``rows`` and ``days``. ``kept`` and ``days`` have the column of the day. A table without days
+    (``day_of`` is None) is staged whole.
+    """
+    folder = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+    if day_of is None:
+        rows.write.parquet(folder)
+        return Staged(folder, [], [])
+    _writer(with_day(rows, day_of).hint("rebalance", DAY), day_of).save(folder)
+    schema = with_day(rows, day_of).schema
+    concerned = filled = _days(spark.read.schema(schema).parquet(folder))
+    if days is not None:
+        concerned = filled | _days(days)
+    if kept is not None and concerned:
+        _writer(_of_days(kept, concerned).select(*schema.names).hint("rebalance", DAY), day_of).mode("append").save(folder)
+        filled = _days(spark.read.schema(schema).parquet(folder)) if concerned != filled else filled
+    in_order = lambda found: sorted(found, key=lambda d: (d is not None, d))
+    return Staged(folder, in_order(concerned), in_order(concerned - filled))
+
+
+def publish(spark: SparkSession, staged: Staged, path: str, schema: str, day_of: str | None,
+            files_per_day: int | None = None) -> None:
+    """Put staged days in the place of those that the table at ``path`` has. Doing it again changes nothing.
+
+    A day without rows becomes an empty partition. ``files_per_day`` fixes the number of files that a day's rows are
+    spread over; by default it follows their size.
+    """
+    reader = spark.read.format("parquet")
+    if day_of is None:
+        reader.schema(schema).load(staged.folder).write.mode("overwrite").parquet(path)
+        return
+    rows = reader.schema(f"{schema}, {DAY} date").load(staged.folder)
+    known = [d for d in staged.days if d is not None]
+    if files_per_day and known:
+        # One task for each file.
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day)).cast("int")
+        task = F.coalesce(F.datediff(DAY, F.lit(known[0])), F.lit(0)) * files_per_day + part
+        rows = rows.repartitionById(((known[-1] - known[0]).days + 1) * files_per_day, task)
+    _writer(rows, day_of).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    for d in staged.emptied:
+        name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
+        spark.createDataFrame([], schema).write.format("parquet").mode("overwrite").save(f"{path}/{DAY}={name}")
+
+
 def replace_days(spark: SparkSession, rows: DataFrame, path: str, day_of: str, days: DataFrame,
                  staging_root: str, files_per_day: int | None = None) -> None:
     """Make the listed ``days`` of a table hold exactly ``rows`` (rows of other days are ignored).
 
-    ``rows`` may be read from the table itself: it is first written to a staging
-    folder, then moved in with a dynamic partition overwrite.  A listed day that
-    ends up without rows is overwritten with an empty partition.  ``files_per_day``
-    fixes the number of files that a day's rows are spread over; by default it follows their size.
+    ``rows`` may be read from the table itself, as they are staged first. Rows without a day are replaced if ``days``
+    holds a null.
     """
-    # The day list is calendar-sized metadata; fix it before the table changes under a lazy plan.
-    wanted = sorted({r[DAY] for r in days.select(F.col(DAY)).distinct().collect() if r[DAY] is not None})
-    day_list = spark.createDataFrame([(d,) for d in wanted], f"{DAY} date")
-    target = with_day(rows, day_of).join(F.broadcast(day_list), DAY, "left_semi")
-    stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    _writer(target.hint("rebalance", DAY), day_of).mode("overwrite").save(stage)
-    staged = spark.read.format("parquet").schema(target.schema).load(stage)
-    if files_per_day and wanted:
-        # One task for each file.
-        part = F.pmod(F.xxhash64(*staged.columns), F.lit(files_per_day)).cast("int")
-        task = F.datediff(DAY, F.lit(wanted[0])) * files_per_day + part
-        placed = staged.repartitionById(((wanted[-1] - wanted[0]).days + 1) * files_per_day, task)
-    else:
-        placed = staged.hint("rebalance", DAY)
-    (
-        _writer(placed, day_of)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .save(path)
-    )
-    filled = {r[DAY] for r in staged.select(DAY).distinct().collect()}
-    emptied = [d for d in wanted if d not in filled]
-    empty = spark.createDataFrame([], staged.drop(DAY).schema)
-    for d in emptied:
-        empty.write.format("parquet").mode("overwrite").save(f"{path}/{DAY}={d.isoformat()}")
+    # Fixed before the table changes under a lazy plan.
+    wanted = _days(days)
+    names = [f for f in rows.schema.fields if f.name != DAY]
+    staged = stage(spark, _of_days(with_day(rows, day_of), wanted), day_of, staging_root, days=spark.createDataFrame(
+        [(d,) for d in wanted], f"{DAY} date"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in names)
+    publish(spark, staged, path, schema, day_of, files_per_day)
 
 
 def compact(spark: SparkSession, path: str, day_of: str, schema: str, staging_root: str,

@@ -25,11 +25,11 @@ DAY = "_day"
 
 def event_stream(spark: SparkSession, source_dir: str, glob: str = "governance_events*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event feed folder as a stream with a fixed schema (files are read in arrival order)."""
-    r = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
+    """The event feeds in ``source_dir``, files or folders of files, as a stream with a fixed schema, in arrival order."""
+    r = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source_dir)
+    return r.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
