@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentfold.functions import json as J
+from agentfold.functions.text import normalize_label
 
 
 # What stands between the scheme, or a user name, and the port or path of a URL.
@@ -90,6 +93,42 @@ def tool_parameters(tools: DataFrame, prompts: DataFrame) -> DataFrame:
     return t.unionByName(p)
 
 
+def component_impact(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per tool server, model provider and data object: its agents, and what they serve.
+
+    An agent's components meet its own applications and processes only, so the work grows with the cards, however many
+    agents share a component; repeated pairs are dropped before they are shuffled.
+    """
+    columns = [
+        ("mcp_server", "agent_mcp_servers", "identifier"), ("mcp_server", "agent_tools", "mcp_server_id"),
+        ("mcp_server", "agent_prompt_templates", "mcp_server_id"), ("model_provider", "agent_ai_models", "model_provider"),
+        ("data_object", "agent_data_sources", "source_object_id"), ("data_object", "agent_data_sources", "target_object_id"),
+    ]
+    parts = [tables[t].select("agent_id", F.lit(kind).alias("component_type"), F.col(c).alias("component_id"))
+             for kind, t, c in columns]
+    users = reduce(DataFrame.unionByName, parts).filter("component_id is not null").distinct()
+    key = ["component_type", "component_id"]
+    critical = F.coalesce(normalize_label(F.col("criticality")) == "critical", F.lit(False))
+    apps = users.join(tables["agent_business_applications"].select("agent_id", "business_application_id", critical.alias(
+        "_critical")), "agent_id").groupBy(*key, "business_application_id").agg(F.max("_critical").alias("_critical")).groupBy(
+        *key).agg(F.count(F.lit(1)).alias("applications"), F.count_if("_critical").alias("critical_applications"))
+    processes = users.join(tables["agent_business_processes"].select("agent_id", "business_process_id"), "agent_id").groupBy(
+        *key, "business_process_id").agg(F.lit(1)).groupBy(*key).agg(F.count(F.lit(1)).alias("processes"))
+    return users.groupBy(*key).agg(F.count(F.lit(1)).alias("agents")).join(apps, key, "left").join(
+        processes, key, "left").select(*key, "agents", *[
+            F.coalesce(c, zero()).alias(c) for c in ("applications", "critical_applications", "processes")])
+
+
+def schema_parameters(text: Column) -> Column:
+    """The parameters of a tool's JSON schema, as an array of structs of name, type and required; null if unreadable."""
+    schema = F.try_parse_json(text)
+    props = F.when(J.is_object(J.field(schema, "properties")), F.try_variant_get(schema, "$.properties", "map<string,variant>"))
+    required = F.coalesce(F.transform(J.as_array(J.field(schema, "required")), J.as_string), F.array().cast("array<string>"))
+    return F.transform(F.map_entries(props), lambda p: F.struct(
+        p["key"].alias("name"), J.as_string(J.field(p["value"], "type")).alias("type"),
+        F.coalesce(F.array_contains(required, p["key"]), F.lit(False)).alias("required")))
+
+
 def governance_coverage(agents: DataFrame, configurations: DataFrame, controls: DataFrame,
                         guardrails: DataFrame, regulations: DataFrame, knowledge: DataFrame) -> DataFrame:
     """Per current agent: controls, guardrails, regulations, human oversight, sensitive knowledge."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agentfold.functions.text import normalize_label
 from agentfold.operators.history import CONFIG_FIELDS, as_of, join_as_of
 from agentfold.operators.ingest import loaded_cards
 from agentfold.operators.sequence import sequence
@@ -140,6 +141,21 @@ def stale_agents(raw: DataFrame, as_of_ts, days: int = 90) -> DataFrame:
         "agent_id", "last_seen_ts", whole_days(F.col("last_seen_ts"), at).alias("days_silent"))
 
 
+def active_after_decommission(raw: DataFrame, events_feed: DataFrame) -> DataFrame:
+    """Agents with cards that landed after their decommissioning was approved, and the systems that sent them.
+
+    The newest row of a request counts, so a withdrawn approval doesn't.
+    """
+    latest = events_feed.groupBy("governance_event_id").agg(
+        F.max_by(F.struct("agent_id", "event_type", "status", "received_at"), "received_at").alias("_r")).select("_r.*")
+    approved = latest.filter((F.col("event_type") == "decommission_request") & (normalize_label(F.col("status")) == "approved")
+                             & F.col("agent_id").isNotNull()).groupBy("agent_id").agg(F.max("received_at").alias("approved_at"))
+    return loaded_cards(raw).join(approved, "agent_id").filter("ingested_at > approved_at").groupBy(
+        "agent_id", "approved_at").agg(
+        F.count(F.lit(1)).alias("cards_after"), F.max("ingested_at").alias("last_card_ts"),
+        F.array_sort(F.collect_set("source_system")).alias("source_systems"))
+
+
 def config_change_log(configurations: DataFrame) -> DataFrame:
     """Every configuration version that follows another, with the settings that changed."""
     names = [n for n, _ in CONFIG_FIELDS]

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agentfold.operators import changes as X
 from agentfold.operators import events as E
 from agentfold.operators import graph as G
 from agentfold.operators import inventory as V
 from agentfold.operators import reports as P
 from agentfold.operators import ingest as I
+from agentfold.operators import overlap as O
 from agentfold.operators import risk as R
 from agentfold.plans.layers import Layers
 
@@ -212,6 +214,39 @@ def server_inventory(spark: SparkSession, root: str) -> DataFrame:
                               lay.child("agent_prompt_templates"), lay.child("agent_resource"))
 
 
+def component_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What fails with each tool server, model provider or data object."""
+    found = Layers(spark, root).children(
+        "agent_mcp_servers", "agent_tools", "agent_prompt_templates", "agent_ai_models", "agent_data_sources",
+        "agent_business_applications", "agent_business_processes")
+    return V.component_impact(found)
+
+
+def redundant_agents(spark: SparkSession, root: str, similarity: float = 0.5) -> DataFrame:
+    """Pairs of agents that use largely the same tools, data, applications and processes."""
+    found = Layers(spark, root).children("agent_tools", "agent_data_sources", "agent_business_applications",
+                                         "agent_business_processes")
+    return O.similar_sets(O.agent_items(found), similarity).select(
+        F.col("a").alias("agent_id"), F.col("b").alias("other_agent_id"), F.col("shared").alias("shared_items"), "similarity")
+
+
+def tool_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters that were removed, retyped or newly required from one card of an agent to the next."""
+    return X.tool_schema_changes(Layers(spark, root).card_sequence)
+
+
+def changed_since_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """Agents that changed since their latest assessment, with the areas that did."""
+    lay = Layers(spark, root)
+    return X.changed_since(lay.card_sequence, lay.latest_assessment.select("agent_id", "assessment_ts"))
+
+
+def active_after_decommission(spark: SparkSession, root: str) -> DataFrame:
+    """Agents that still send cards after their decommissioning was approved, per sending system."""
+    lay = Layers(spark, root)
+    return P.active_after_decommission(lay.raw_cards, lay.events_feed)
+
+
 def tag_index(spark: SparkSession, root: str) -> DataFrame:
     """Tags of agents and resources across both encodings."""
     lay = Layers(spark, root)
@@ -237,7 +272,7 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     keys = {t: s.keys for t, s in CHILDREN.items()}
     keys = {t: ("agent_id", *k) for t, k in keys.items()}
     keys["agent_resource"] = ("mcp_server_id", "identifier")
-    tables = {t: lay.child(t) for t in keys}
+    tables = lay.children(*keys)
     tables.update(agents=lay.agents, agent_configurations=lay.configurations,
                   agent_identifications=lay.identifications, agent_risk_assessments=lay.assessments,
                   agent_governance_events=lay.events, ingestion_log=lay.ingestion_log)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agentfold.plans.layers import Layers
 from agentfold.session import configure
 from agentfold.sources import tables as T
 from agentfold.streaming import events as S
@@ -33,3 +34,12 @@ def stream_latest_status(spark: SparkSession, root: str) -> DataFrame:
     run = T.new_run_folder(configure(spark), "latest-status")
     S.run_latest_status(spark, root, f"{run}/seen_events", f"{run}/latest_status", f"{run}/_checkpoint")
     return S.read_latest_status(spark, f"{run}/latest_status")
+
+
+def stream_incident_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for incidents of agents that ran without a human in the loop when they happened."""
+    lay = Layers(spark, root)
+    run = T.new_run_folder(lay.spark, "incident-alerts")
+    S.run_incident_alerts(spark, root, lay.configurations, f"{run}/core/agent_governance_events", f"{run}/alerts",
+                          f"{run}/_checkpoint")
+    return S.read_alerts(spark, f"{run}/alerts")

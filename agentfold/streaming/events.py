@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from agentfold.operators import events as E
+from agentfold.operators.history import join_as_of
 
 FEED_SCHEMA = (
     "governance_event_id string, agent_id string, event_type string, event_ts timestamp, actor_name string, "
@@ -157,3 +158,38 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The counts over all batches."""
     return _read_or_empty(spark, counts_path, COUNTS_SCHEMA).groupBy("window_start", "window_end", "event_type").agg(
         F.sum("events").alias("events"))
+
+
+ALERT_SCHEMA = "governance_event_id string, agent_id string, event_ts timestamp, status string, autonomy_level string, " \
+               "human_in_the_loop_flag boolean, _batch long"
+
+
+def raise_alerts(batch: DataFrame, batch_id: int, log_path: str, alerts_path: str, configurations: DataFrame) -> None:
+    """Write an alert for each new incident of an agent that had no human in the loop when it happened.
+
+    The configuration in force at the time of the event decides, however late the event arrives. An unknown agent, time or
+    flag raises an alert too. An event counts with its first arrival only.
+    """
+    new = append_new_events(batch, batch_id, log_path).filter("event_type = 'incident'").select(
+        "governance_event_id", "agent_id", "event_ts", "status")
+    found = join_as_of(new, configurations, "agent_id", "event_ts", {
+        "autonomy_level": "autonomy_level", "human_in_the_loop_flag": "human_in_the_loop_flag"})
+    alone = ~F.coalesce("human_in_the_loop_flag", F.lit(False))
+    _overwrite_batch(found.filter(alone).withColumn(BATCH, F.lit(batch_id).cast("long")), alerts_path, [BATCH])
+
+
+def run_incident_alerts(spark: SparkSession, source_dir: str, configurations: DataFrame, log_path: str, alerts_path: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Raise alerts for all available feed files. ``configurations`` is the versioned table of settings."""
+    q = (
+        event_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, bid: raise_alerts(df, bid, log_path, alerts_path, configurations))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    return _read_or_empty(spark, alerts_path, ALERT_SCHEMA).drop(BATCH)

@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+from agentfold.operators.graph import materialize
+from agentfold.operators.ingest import land_cards
+
 CARD_FILES_SCHEMA = "file_path string, file_name string, source_system string, run_id string, landed_at timestamp, payload string"
 
 
@@ -22,6 +25,11 @@ def files(spark, rows):
     return spark.createDataFrame(out, CARD_FILES_SCHEMA)
 
 
+def landed(spark, rows):
+    """The raw card table for such rows, kept, since the tables made from it read it many times."""
+    return materialize(land_cards(files(spark, rows)))
+
+
 def sorted_rows(df, cols=None):
     d = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in d.collect()), key=repr)

@@ -4,13 +4,12 @@ from agentfold.operators import graph as G
 from agentfold.operators import marts as M
 from agentfold.operators import children as C
 from agentfold.operators import history as H
-from agentfold.operators import ingest as I
 from agentfold.operators import events as E
-from tests.helpers import card, files, sorted_rows, ts
+from tests.helpers import card, landed, sorted_rows, ts
 
 
 def _core(spark, rows):
-    raw = I.land_cards(files(spark, rows))
+    raw = landed(spark, rows)
     empty_assess = spark.createDataFrame([], "risk_assessment_id string, agent_id string, assessment_ts timestamp, "
                                          "blended_risk_score decimal(10,2), blended_risk_class string, aivss_score decimal(10,2), "
                                          "aivss_class string, regulatory_risk_score decimal(10,2), regulatory_risk_class string, "
@@ -21,7 +20,7 @@ def _core(spark, rows):
             "agent_risk_assessments": empty_assess, "agent_governance_events": events}
     for t in ("agent_tools", "agent_data_sources", "agent_business_applications", "agent_business_processes",
               "agent_ai_models"):
-        core[t] = C.extract_child(raw, t)
+        core[t] = G.materialize(C.extract_child(raw, t))
     return core
 
 
