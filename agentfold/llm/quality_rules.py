@@ -19,6 +19,8 @@ from agentfold.llm.base import documents, pieces
 
 # Size of the table of n-gram counts, whatever the size of the corpus.
 BUCKETS = 1 << 16
+# Trusted documents that the target's shares are learned from, at most; their ids take 16 MB in every executor.
+MOST_TRUSTED = 1_000_000
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -61,7 +63,10 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """For each bucket, log(share among trusted documents / share in the corpus), counted over all documents."""
+    """For each bucket, log(share among trusted documents / share in the corpus), counted over all documents.
+
+    Of more than MOST_TRUSTED trusted documents, those with the smallest hashes of their ids count as the sample.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         corpus, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
@@ -74,8 +79,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         used = np.flatnonzero(corpus)
         yield pd.DataFrame({"bucket": used, "corpus": corpus[used], "target": target[used]})
 
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left").select("text", "trusted")
+    sample = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED)
+    # So few ids go to the texts; no text is shuffled.
+    marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").select("text", "trusted")
     counts = (marked.mapInPandas(counted, "bucket long, corpus long, target long").groupBy("bucket")
               .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas())
     shares = np.ones((2, BUCKETS))
