@@ -28,9 +28,10 @@ from agentfold.llm.base import documents, pieces
 
 MARK = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-# What a Python worker has found out about pairs of pieces and words, by model; it outlives a task. MOST entries each.
+# What a Python worker has found out about pairs of pieces and words, by model. MOST entries each, words of SHORT
+# characters at most, and only until the end of a task.
 REMEMBERED: dict[str, tuple[dict[tuple[str, str], bool], dict[str, bytes]]] = {}
-MOST = 400_000
+MOST, SHORT = 400_000, 64
 
 
 class PieceModel:
@@ -153,18 +154,21 @@ class PieceModel:
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each word, as the bytes of 32-bit integers."""
         codes: dict[str, bytes] = {}
-        # For each prefix of the current word: where its last piece starts, its score, and its ids.
-        last, starts, totals, coded = "", [0], [0.0], [b""]
+        # For each prefix of the current word: where its last piece starts, and its score.
+        last, starts, totals = "", [0], [0.0]
         for word in sorted(words):
             same, most = 0, min(len(last), len(word))
             while same < most and last[same] == word[same]:
                 same += 1
-            del starts[same + 1 :], totals[same + 1 :], coded[same + 1 :]
+            del starts[same + 1 :], totals[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                start = self._merge_ending(word, end, starts) if self.merges else self._best_ending(word, end, totals)
-                starts.append(start)
-                coded.append(coded[start] + (self.codes.get(word[start:end]) or self._spelled(word[start:end])))
-            codes[word] = coded[-1]
+                starts.append(self._merge_ending(word, end, starts) if self.merges else self._best_ending(word, end, totals))
+            end, found = len(word), []
+            while end:
+                piece = word[starts[end] : end]
+                found.append(self.codes.get(piece) or self._spelled(piece))
+                end = starts[end]
+            codes[word] = b"".join(reversed(found))
             last = word
         return codes
 
@@ -178,8 +182,17 @@ class PieceModel:
             self._codes.clear()
         codes = self._codes
         codes.update(self.encode_words({w for words in split if words for w in words} - codes.keys()))
-        return [None if words is None else np.frombuffer(b"".join(map(codes.__getitem__, words)), dtype=np.int32)
+        long = [w for words in split if words for w in words if len(w) > SHORT]
+        ids = [None if words is None else np.frombuffer(b"".join(map(codes.__getitem__, words)), dtype=np.int32)
                 for words in split]
+        for word in long:
+            codes.pop(word, None)
+        return ids
+
+    def forget(self) -> None:
+        """Free the memory of pairs and words."""
+        self._follows.clear()
+        self._codes.clear()
 
     @cached_property
     def texts(self) -> list[bytes]:
@@ -199,7 +212,8 @@ def model_path(folder: str | None = None) -> str:
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` plus ids, an array of integers over the whole text: null for a null text, empty for an empty one.
 
-    Decoding gives the text back, save that the mark U+2581 in a text reads as a blank.
+    Decoding gives the text back, save that the mark U+2581 in a text reads as a blank. Memory grows in proportion to the
+    longest text, with blanks or without.
     """
 
     @F.pandas_udf("array<int>")
@@ -207,6 +221,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         for texts in batches:
             for rows in pieces([texts.to_frame("text").reset_index(drop=True)], "text", 2_000_000):
                 yield pd.Series(model.encode(list(rows["text"])), dtype=object)
+        model.forget()
 
     return docs.select(*[docs[c] for c in docs.columns if c != "ids"], to_ids("text").alias("ids"))
 

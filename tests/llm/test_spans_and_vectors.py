@@ -2,7 +2,9 @@
 
 import math
 import os
+import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -105,3 +107,14 @@ def test_nearest_neighbours(spark):
 def test_word_pattern_is_that_of_byte_split():
     text = "".join(map(chr, range(1, 0x3001)))
     assert [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", text)] == text.encode().split()
+
+
+def test_long_words_take_memory_in_proportion(model):
+    # Made-up text without blanks; a list of ids for each of its prefixes would take some 20 GB.
+    known = sentencepiece.SentencePieceProcessor(model_file=sentence_pieces.model_path())
+    text = "".join(random.Random(1).choices("abcdefgh", k=100_000))
+    tracemalloc.start()
+    ids = model.encode([text])[0]
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    assert ids.tolist() == known.encode(text) and text not in model._codes
