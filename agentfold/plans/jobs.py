@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agentfold.operators import backfill as B
 from agentfold.operators import changes as X
 from agentfold.operators import events as E
 from agentfold.operators import graph as G
@@ -127,6 +128,24 @@ def risk_dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).risk_dashboard()
 
 
+def _backfill(lay: Layers, year: int) -> DataFrame:
+    return lay.stored("agent_360", B.daily_overviews(
+        lay.card_sequence, lay.assessments, lay.events, f"{year}-01-01", f"{year}-12-31"))
+
+
+def agent_360_backfill(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """The per-agent overview at the end of every day of ``year`` (default: that of most of the cards)."""
+    lay = Layers(spark, root)
+    return _backfill(lay, year or int(lay.card_midpoint[:4]))
+
+
+def monthly_governance_report(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """How the agents and their risk developed over the months of ``year`` (default: that of most of the cards)."""
+    lay = Layers(spark, root)
+    year = year or int(lay.card_midpoint[:4])
+    return B.monthly_report(_backfill(lay, year), lay.agents, P.config_change_log(lay.configurations), lay.events, year)
+
+
 # events ----------------------------------------------------------------------
 def event_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Governance events and agents per event day and type."""
