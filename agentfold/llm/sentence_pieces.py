@@ -29,9 +29,9 @@ from agentfold.llm.base import documents, pieces
 MARK = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 # What a Python worker has found out about pairs of pieces and words, by model. MOST entries each, words of SHORT
-# characters at most, and only until the end of a task.
+# characters at most. Words are forgotten when a task ends.
 REMEMBERED: dict[str, tuple[dict[tuple[str, str], bool], dict[str, bytes]]] = {}
-MOST, SHORT = 400_000, 64
+MOST, SHORT = 600_000, 64
 
 
 class PieceModel:
@@ -181,19 +181,15 @@ class PieceModel:
         if len(self._codes) > MOST:
             self._codes.clear()
         codes = self._codes
-        codes.update(self.encode_words({w for words in split if words for w in words} - codes.keys()))
-        long = [w for words in split if words for w in words if len(w) > SHORT]
+        new = {w for words in split if words for w in words} - codes.keys()
+        codes.update(self.encode_words(new))
         ids = [None if words is None else np.frombuffer(b"".join(map(codes.__getitem__, words)), dtype=np.int32)
                 for words in split]
-        for word in long:
-            codes.pop(word, None)
+        for word in new:
+            if len(word) > SHORT:
+                del codes[word]
         return ids
 
-    def forget(self) -> None:
-        """Free the memory of pairs and words."""
-        self._follows.clear()
-        self._codes.clear()
-
     @cached_property
     def texts(self) -> list[bytes]:
         single = {i: bytes([b]) for b, i in self.byte_ids.items()}
@@ -221,7 +217,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         for texts in batches:
             for rows in pieces([texts.to_frame("text").reset_index(drop=True)], "text", 2_000_000):
                 yield pd.Series(model.encode(list(rows["text"])), dtype=object)
-        model.forget()
+        model._codes.clear()
 
     return docs.select(*[docs[c] for c in docs.columns if c != "ids"], to_ids("text").alias("ids"))
 
