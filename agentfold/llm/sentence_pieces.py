@@ -31,7 +31,7 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 # What a Python worker has found out about pairs of pieces and words, by model. MOST entries each, words of SHORT
 # characters at most. Words are forgotten when a task ends.
 REMEMBERED: dict[str, tuple[dict[tuple[str, str], bool], dict[str, bytes]]] = {}
-MOST, SHORT = 600_000, 64
+MOST, SHORT = 500_000, 64
 
 
 class PieceModel:
