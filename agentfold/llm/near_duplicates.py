@@ -30,6 +30,8 @@ REGISTERS = BANDS * ROWS
 # Registers in which the lowest bits of two signatures may differ: half of those that differ at all. At a similarity
 # of 0.8 these are 16 on average, with a deviation of 3.8; more than 40 happen once in 10 million pairs.
 MOST_DIFFERENT_BITS = 40
+# Longs in the parity sketch of a bag. It tells apart bags of up to about SKETCH * 120 shingles.
+SKETCH = 16
 # How often groups meet by single nodes before the rest is compared in full.
 TURNS = 3
 
@@ -119,6 +121,18 @@ def bag_sets(texts: list[str]) -> list[bytes]:
     return [x.tobytes() for x in np.split(code[order], np.cumsum(np.bincount(text, minlength=len(texts)))[:-1])]
 
 
+def parities(bags: list[bytes]) -> list[np.ndarray]:
+    """For each result of ``bag_sets`` the parity of the number of shingles that fall on each of SKETCH * 64 bits.
+
+    Shared shingles cancel out, so two sketches never differ in more bits than the bags do in shingles.
+    """
+    width = SKETCH * 64
+    place = np.frombuffer(b"".join(bags), dtype=np.uint32) % width + np.repeat(
+        np.arange(len(bags)) * width, [len(b) // 4 for b in bags])
+    odd = np.bincount(place, minlength=len(bags) * width) & 1
+    return list(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH))
+
+
 def overlap(a: bytes, b: bytes) -> float:
     """The Jaccard similarity of two results of ``bag_sets``."""
     x, y = np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32)
@@ -164,7 +178,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def bags_of(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000) -> DataFrame:
-    """(node, bag) of the rows whose doc_id is in ``ids``, once per node.
+    """(node, bag, sketch) of the rows whose doc_id is in ``ids``, once per node.
 
     Up to ``most_sent`` ids, about 16 MB, are sent to all executors, which spares a shuffle of all texts.
     """
@@ -172,13 +186,14 @@ def bags_of(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000) -> Data
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches, "text", 2_000_000):
             texts = [t or "" for t in rows["text"]]
-            yield pd.DataFrame({"node": list(map(node_of, map(byte_words, texts))), "bag": bag_sets(texts)})
+            found = bag_sets(texts)
+            yield pd.DataFrame({"node": list(map(node_of, map(byte_words, texts))), "bag": found, "sketch": parities(found)})
 
     ids = stored(ids.select(F.col("doc_id").alias("_doc")).distinct(), "candidate-ids")
     if ids.count() <= most_sent:
         ids = F.broadcast(ids)
     return stored(docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select(
-        "text").mapInPandas(named, "node binary, bag binary").dropDuplicates(["node"]), "candidate-bags")
+        "text").mapInPandas(named, "node binary, bag binary, sketch array<long>").dropDuplicates(["node"]), "candidate-bags")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -219,14 +234,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         links = stored(links.unionByName(new), "links")
 
     # What is still apart is compared in full: all nodes outside a band's largest group against those of other groups,
-    # in the first band that both share.
+    # in the first band that both share. Sketches that differ in too many bits rule out a pair for certain.
     apart = stored(placed.join(split.select("key", "main").distinct(), "key").join(
-        nodes.select("node", "bits", "bands"), "node"), "apart")
+        nodes.select("node", "bits", "bands"), "node").join(
+        contents.select("node", (F.octet_length("bag") / 4).alias("size"),
+                        *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH)]), "node"), "apart")
     a, b = apart.filter("component != main").alias("a"), apart.alias("b")
     different = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(3)), F.lit(0))
+    unshared = sum((F.bit_count(F.col(f"a.sketch{i}").bitwiseXOR(F.col(f"b.sketch{i}"))) for i in range(SKETCH)), F.lit(0))
+    most = (F.col("a.size") + F.col("b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
                   & ((F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component")))
-                  & (different <= MOST_DIFFERENT_BITS)
+                  & (unshared <= most) & (different <= MOST_DIFFERENT_BITS)
                   & (F.array_intersect("a.bands", "b.bands")[0] == F.col("a.key"))).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     links = stored(links.unionByName(linked(rest, contents, similarity)), "links")

@@ -2,8 +2,10 @@
 
 import collections
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,36 @@ def test_near_duplicates_form_groups(spark):
     assert [got[7 + i] - 7 for i in range(len(ODD))] == [0, 1, 2, 3, 4, 5, 6, 6]
 
 
+def test_loose_copies_are_grouped_as_by_comparing_all_pairs(spark):
+    # Copies of one text with 0 to 22 changed words each: some pairs overlap by 0.8 or more, most by less.
+    base, r = prose(5, 400).split(), random.Random(6)
+    texts = []
+    for n in range(80):
+        words = list(base)
+        for at in r.sample(range(400), n % 23):
+            words[at] = f"changed{r.randint(0, 9)}"
+        texts.append(" ".join(words))
+    bags = [collections.Counter(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    assert {r.doc_id: r.group for r in near_duplicates.near_duplicates(docs(spark, texts)).collect()} == dict(enumerate(group))
+
+
+def test_sketches_never_differ_in_more_bits_than_bags_in_shingles():
+    texts = [prose(7, n) + tail for n in (3, 200, 3000) for tail in ("", " a b c d e f", " x" * 50)] + [""]
+    bags = near_duplicates.bag_sets(texts)
+    sketches = near_duplicates.parities(bags)
+    sets = [set(np.frombuffer(b, dtype=np.uint32).tolist()) for b in bags]
+    for a, x in zip(sets, sketches):
+        for b, y in zip(sets, sketches):
+            assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(a ^ b)
+
+
 def test_signatures_estimate_the_overlap_of_bags():
     words = [[str(i).encode() for i in range(n, n + 400)] + [b"again"] * k for n, k in ((0, 60), (60, 20))]
     bags = [collections.Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in words]
