@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentfold.session import configure
-from agentfold.sources.tables import new_run_folder
+from agentfold.sources.tables import stored
 
 # A word is a run of characters other than the space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,16 +22,6 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return configure(spark).read.parquet(f"{root}/documents.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared work folder and read it back.
-
-    This cuts the lineage, survives the loss of executors, and gives later joins the true size.
-    """
-    path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def byte_words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8; ``bytes.split`` cuts at exactly the blanks that end a word."""
     return text.encode("utf-8", "surrogatepass").split() if text else []

@@ -154,7 +154,9 @@ class Refresh:
 
     def components(self) -> dict[str, Change]:
         cards = self.cards_to_read
-        found = {t: self.replaced(C.extract_child(cards, t, cards)) for t in C.CHILDREN if t != "agent_ai_use_cases"}
+        tables = [t for t in C.CHILDREN if t != "agent_ai_use_cases"]
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            found = dict(zip(tables, map(self.replaced, pool.map(lambda t: C.extract_child(cards, t, cards), tables))))
         # A server's resources come from the newest card of any agent.
         found["agent_resource"] = Change(C.extract_resources(self.inventory.read("agent_card_json")))
         # Use cases carry figures over all agents that share them.

@@ -47,3 +47,8 @@ def test_resources_follow_newest_describing_card(spark):
     rows = [("c1", "r1", ts(1), card("x1", mcp_servers=[s_old])), ("c2", "r1", ts(2), card("x2", mcp_servers=[s_new]))]
     res = C.extract_resources(I.land_cards(files(spark, rows))).collect()
     assert [(r.mcp_server_id, r.identifier, r.tags, r.created_ts) for r in res] == [("s1", "r1", "a,b", ts(1))]
+
+
+def test_dating_does_not_parse_cards_again(spark):
+    raw = I.land_cards(files(spark, [("c1", "r1", ts(1), card("x1", tools=[{"tool_id": "t1"}]))]))
+    assert "parse_json" not in C.extract_child(raw, "agent_tools")._jdf.queryExecution().optimizedPlan().toString()

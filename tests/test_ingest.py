@@ -36,3 +36,8 @@ def test_run_log_counts(spark):
     assert (log["r1"].record_count, log["r1"].success_count, log["r1"].failure_count) == (2, 1, 1)
     assert (log["r1"].status, log["r1"].error_summary) == ("PARTIAL", "invalid_json")
     assert (log["r0"].file_count, log["r0"].record_count, log["r0"].status) == (0, 0, "SUCCESS")
+
+
+def test_routing_does_not_parse_cards_again(spark):
+    landed = I.land_cards(files(spark, [("c1.json", "r1", ts(1), card("x1"))]))
+    assert "parse_json" not in landed._jdf.queryExecution().optimizedPlan().toString()
