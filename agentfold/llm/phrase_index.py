@@ -21,6 +21,8 @@ from agentfold.llm.base import documents, pieces, stored
 PHRASE = 10
 # Characters of text in a shard.
 SHARD = 4_000_000
+# A task that writes or reads the index holds the shards of one file at once.
+SHARDS_PER_FILE = 4
 # Words of looked-up texts that are sent to all tasks at once, about 4 MB. More texts take more turns.
 BLOCK = 500_000
 # Between texts, so that no phrase spans two of them, however loose.
@@ -57,7 +59,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
 
     return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         indexed, "shard long, doc_ids array<long>, begins array<long>, sizes array<long>, words array<binary>, "
-        "ends array<long>, positions binary"), "word-positions")
+        "ends array<long>, positions binary"), "word-positions", SHARDS_PER_FILE)
 
 
 def strips(texts: DataFrame, words: int = 1_000) -> DataFrame:

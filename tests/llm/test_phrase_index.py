@@ -59,3 +59,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert phrase_index.contamination(spark.createDataFrame([], DOCS), none).count() == 0
     assert [r.n_hit for r in phrase_index.contamination(docs(spark, ["some words"]), none).collect()] == [0]
+
+
+def test_no_file_of_the_index_holds_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SHARD", 10)
+    table = docs(spark, ["some words of a text"] * 30).coalesce(1)
+    index = phrase_index.index_documents(table)
+    shards = [r["count"] for r in index.groupBy("_metadata.file_path").count().collect()]
+    assert sum(shards) > 20 and max(shards) <= phrase_index.SHARDS_PER_FILE
