@@ -96,3 +96,13 @@ def test_components_match_union_find(spark):
         ("f", "o9", "o9")], "agent_id string, source_object_id string, target_object_id string")
     got = {r.agent_id: (r.group_id, r.group_size) for r in G.shared_object_groups(ds).collect()}
     assert got == {"a": ("a", 2), "b": ("a", 2), "c": ("c", 2), "d": ("c", 2), "e": ("e", 1), "f": ("f", 1)}
+
+
+def test_lineage_from_the_nearest_seed_has_one_row_for_each_object(spark):
+    # Made-up objects: a and b hold personal data; a -> b -> c -> d, and c leads back to a.
+    edges = [("a", "b", True), ("b", "c", True), ("c", "d", False), ("c", "a", False), ("x", "y", False)]
+    ds = spark.createDataFrame([(*e, None, None) for e in edges], "source_object_id string, target_object_id string, "
+                               "contains_pii boolean, contains_phi boolean, contains_pci boolean")
+    nearest = G.lineage_reach_sensitive(ds, each_seed=False).collect()
+    assert sorted(map(tuple, nearest)) == [("a", 2), ("b", 1), ("c", 1), ("d", 2)]
+    assert {r.object_id for r in G.lineage_reach_sensitive(ds).collect()} == {r.object_id for r in nearest}
