@@ -158,7 +158,8 @@ class Refresh:
         with ThreadPoolExecutor(AT_ONCE) as pool:
             found = dict(zip(tables, map(self.replaced, pool.map(lambda t: C.extract_child(cards, t, cards), tables))))
         # A server's resources come from the newest card of any agent.
-        found["agent_resource"] = Change(C.extract_resources(self.inventory.read("agent_card_json")))
+        found["agent_resource"] = Change(C.extract_resources(
+            cards if self.since is None else self.inventory.read("agent_card_json")))
         # Use cases carry figures over all agents that share them.
         cases = C.extract_child(cards, "agent_ai_use_cases", cards)
         if self.since is not None:

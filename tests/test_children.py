@@ -1,6 +1,8 @@
 from agentfold.operators import children as C
+from agentfold.operators import history as H
 from agentfold.operators import ingest as I
-from tests.helpers import card, files, ts
+from agentfold.operators.graph import materialize
+from tests.helpers import card, files, landed, ts
 
 
 def _tools(*tools):
@@ -52,3 +54,18 @@ def test_resources_follow_newest_describing_card(spark):
 def test_dating_does_not_parse_cards_again(spark):
     raw = I.land_cards(files(spark, [("c1", "r1", ts(1), card("x1", tools=[{"tool_id": "t1"}]))]))
     assert "parse_json" not in C.extract_child(raw, "agent_tools")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_keys_of_a_card_need_no_shuffle(spark):
+    # A made-up card: the last of equal keys counts, and both parts of a key do.
+    models = [{"name": n, "version_number": v} for n, v in (("a", "1"), ("a", "1"), ("a", "2"), ("a", None), ("b", "1"))]
+    cards = materialize(I.card_sequence(landed(spark, [("c1", "r1", ts(1), card("x1", llm_models=models))])))
+    found = C.element_rows(cards, C.CHILDREN["agent_llm_models"])
+    assert sorted((r["name"], r.version_number) for r in found.collect()) == [("a", "1"), ("a", "2"), ("b", "1")]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_reads_cards_once(spark):
+    raw = landed(spark, [("c1", "r1", ts(1), card("x1", agent_name="n"))])
+    for load in (H.load_agents_history, H.load_configurations_history, H.load_identifications):
+        assert "parse_json" not in load(raw)._jdf.queryExecution().optimizedPlan().toString()
