@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agentfold.llm.base import documents, pieces
+from agentfold.operators.stats import nearest_rank
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -109,14 +110,15 @@ class ByteNetwork:
         return [self.languages[i] for i in best], odds.max(axis=1) / odds.sum(axis=1)
 
 
-def labelled(docs: DataFrame, per_language: int, skip: int = 0) -> DataFrame:
-    """(lang, text) of ``per_language`` documents of each language at most, after the first ``skip`` by a hash of their ids."""
-    usable = docs.filter("lang is not null and text is not null and length(text) > 0")
-    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).filter(
-        (F.col("n") > skip) & (F.col("n") <= skip + per_language)))
-    # The chosen ids are at most per_language for each language, so that they can be broadcast at any size of corpus.
-    return usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
+def usable(docs: DataFrame) -> DataFrame:
+    return docs.filter("lang is not null and text is not null and length(text) > 0")
+
+
+def learnt(docs: DataFrame, per_language: int = LEARNT) -> DataFrame:
+    """(doc_id) of the documents that a network learns from: the first ``per_language`` of each language by a hash of their ids."""
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return usable(docs).select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(
+        F.col("n") <= per_language).select("doc_id").distinct()
 
 
 def train(docs: DataFrame, per_language: int = LEARNT, per_document: int = 4) -> ByteNetwork | None:
@@ -132,7 +134,9 @@ def train(docs: DataFrame, per_language: int = LEARNT, per_document: int = 4) ->
                 some = all_of_it[np.unique(np.linspace(0, len(all_of_it) - 1, per_document).astype(int))]
                 yield pd.DataFrame({"lang": lang, "cell": [x.tobytes() for x in some]})
 
-    found = labelled(docs, per_language).mapInPandas(cut, "lang string, cell binary").toPandas().sort_values(["lang", "cell"])
+    # These are at most per_language ids for each language, so that they can be broadcast at any size of corpus.
+    chosen = usable(docs).join(F.broadcast(learnt(docs, per_language)), "doc_id", "left_semi").select("lang", "text")
+    found = chosen.mapInPandas(cut, "lang string, cell binary").toPandas().sort_values(["lang", "cell"])
     if found.empty:
         return None
     cells = np.frombuffer(b"".join(found["cell"]), dtype=np.uint8).reshape(-1, WINDOW)
@@ -162,15 +166,17 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     return docs.select(kept.alias("row"), guess("text").alias("guess")).select("row.*", "guess.*")
 
 
-def least_scores(docs: DataFrame, network: ByteNetwork | None, share: float = 0.01, per_language: int = 400) -> dict[str, float]:
+def least_scores(found: DataFrame, share: float = 0.01) -> dict[str, float]:
     """For each language the score that all but a ``share`` of its own documents reach.
 
-    Taken from up to ``per_language`` labelled documents that ``train`` left out, as far as the network names their
+    ``found`` is what ``identify`` gives. All labelled documents that ``train`` left out count, if the network names their
     language. A language with too few of these to tell (under 99 for a share of 0.01) is not in the result.
     """
-    found = identify(labelled(docs, per_language, LEARNT), network).filter("lang = lang_pred").select("lang", "score").toPandas()
-    ranks = {lang: (int(share * (len(own) + 1)), sorted(own)) for lang, own in found.groupby("lang")["score"]}
-    return {lang: own[rank - 1] for lang, (rank, own) in ranks.items() if rank}
+    own = usable(found).filter("lang = lang_pred").join(F.broadcast(learnt(found)), "doc_id", "left_anti").select("lang", "score")
+    # Scores crowd near 1, where the buckets are therefore narrow.
+    bucket = F.floor(-1000 * F.log(1 - F.col("score") + 1e-12))
+    limits = nearest_rank(own, ["lang"], "score", {"least": share}, bucket)
+    return {r.lang: r.least for r in limits.filter(F.col("n") >= 1 / share - 1).collect()}
 
 
 def is_held_out() -> Column:

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from agentfold.llm import language_id
 from tests.llm.helpers import DOCS, ODD, docs, prose
 
 
@@ -29,3 +30,13 @@ def test_texts_in_no_known_language_go(spark):
     rows = corpus_pipeline.known_language(spark, docs(spark, texts + other, langs=langs + [None] * 2), "")
     kept = {r.doc_id for r in rows.select("doc_id").collect()}
     assert not kept & {1400, 1401} and len(kept) >= 0.97 * 1400
+
+
+def test_limits_come_from_all_labelled_documents(spark):
+    # Made-up scores: 400 documents are learnt from, and of the 2,000 others one in a hundred scores below 0.5 + 20 / 4,000.
+    table = docs(spark, ["text"] * 2400, langs=["en"] * 2400)
+    others = table.join(language_id.learnt(table), "doc_id", "left_anti")
+    place = {r.doc_id: n for n, r in enumerate(others.select("doc_id").orderBy("doc_id").collect(), 1)}
+    scored = spark.createDataFrame([(i, "text", "en", "en", 0.5 + place.get(i, -1000) / 4000) for i in range(2400)],
+                                   "doc_id long, text string, lang string, lang_pred string, score double")
+    assert language_id.least_scores(scored) == {"en": 0.505}
