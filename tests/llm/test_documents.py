@@ -45,6 +45,16 @@ def test_passages_are_removed_to_the_byte(spark):
     assert {r.doc_id: (r.n_removed, bytes(r.kept), r.n_spans) for r in found} == want
 
 
+def test_passages_that_stand_once_are_left_out_early(spark):
+    data = docs(spark, [prose(i) for i in range(20)] + [prose(0)[:200]])
+    repeated = repeated_passages.repeated_keys(data)
+    found = {r.key for r in repeated_passages.find_runs(data, repeated_passages.key_filter(repeated, 1 << 30)).collect()}
+    assert found == {r.key for r in repeated.collect()} != set()
+    # A filter that lets nearly all pass gives the same result.
+    results = [repeated_passages.drop_repeated_passages(data, slots).collect() for slots in (64, 1 << 30)]
+    assert sorted(results[0]) == sorted(results[1]) and sum(r.n_removed for r in results[0]) == 200
+
+
 def test_near_duplicates_form_groups(spark):
     base = prose(3, 300).split()
     near = [" ".join(["new" if i == at else w for i, w in enumerate(base)]) for at in (10, 150, 290)]

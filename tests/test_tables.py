@@ -1,7 +1,9 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
+from agentfold.session import configure
 from agentfold.sources import tables as T
 
 
@@ -41,3 +43,15 @@ def test_compaction_makes_the_files_asked_for(spark, scratch):
     for files in (3, 1):
         T.compact(spark, path, "ts", schema, staging_root=scratch, files_per_day=files)
         assert [(r.row_count, r.file_count) for r in T.partition_stats(spark, path, schema).collect()] == [(200, files)] * 2
+
+
+def test_no_shuffle_files_stay_once_a_table_is_stored(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = files()
+    T.stored(configure(spark).range(1000).repartition(3, "id"), "spread")
+    for _ in range(50):  # They are removed in the background.
+        if not files() - before:
+            break
+        time.sleep(0.2)
+    assert not files() - before
