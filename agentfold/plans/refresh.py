@@ -32,7 +32,7 @@ from agentfold.operators.conform import conform
 from agentfold.operators.graph import materialize
 from agentfold.plans.layers import Layers
 from agentfold.schemas import TABLES
-from agentfold.session import configure
+from agentfold.session import CARD_CONF, configure
 from agentfold.sources import feeds
 from agentfold.sources import tables as T
 from agentfold.sources.catalog import AT_ONCE, Inventory
@@ -243,7 +243,7 @@ def refresh(inventory: Inventory, root: str, until: str) -> None:
 
 def new_inventory(spark: SparkSession, label: str) -> Inventory:
     """An empty inventory in a new folder."""
-    return Inventory(configure(spark), T.new_run_folder(spark, label), f"{label.replace('-', '_')}_{uuid.uuid4().hex[:8]}_")
+    return Inventory(configure(spark, CARD_CONF), T.new_run_folder(spark, label), f"{label.replace('-', '_')}_{uuid.uuid4().hex[:8]}_")
 
 
 def build_inventory(spark: SparkSession, root: str, snapshot_ts: str | None = None,

@@ -28,6 +28,13 @@ def test_child_dating_and_replacement(spark):
     assert (out["x1", "t2"].tool_name, out["x1", "t2"].created_ts, out["x1", "t2"].updated_ts) == ("two!", ts(3), ts(3))
 
 
+def test_a_child_table_reads_only_its_own_list(spark):
+    # Made-up card.
+    cards = materialize(I.card_sequence(landed(spark, [("c1", "r1", ts(1), card("x1", tools=[{"tool_id": "t"}], memories=[]))])))
+    scan = C.element_rows(cards, C.CHILDREN["agent_tools"]).select("tool_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<_card:struct<tools:" in scan
+
+
 def test_use_case_scores_and_quarantine(spark):
     cases = [{"identifier": "u1", "inherent_risk_classification_score": 3.14159},
              {"identifier": "u2", "inherent_risk_classification_score": " 2.5 "},

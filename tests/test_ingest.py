@@ -26,6 +26,16 @@ def test_statuses_follow_card_order(spark):
     assert all(r[0] == r[1] for r in ids.collect())
 
 
+def test_only_one_json_value_is_valid(spark):
+    # Made-up payloads that would close or extend a list or an object around them.
+    bad = ["1,2", "1],[2", '1}, {"a":2', '{"agent_id":"x1"},"x"', '{"agent_id":"x1","agent_id":"x2"}', "", " "]
+    good = [' \n{"agent_id":"x1"} ', "1", "null"]
+    rows = [(f"c{i}", "r1", ts(1), payload) for i, payload in enumerate(bad + good)]
+    cards = I.read_cards(files(spark, rows))
+    assert {r.payload_json_text for r in cards.filter("is_valid_json").collect()} == set(good)
+    assert [r.agent_id for r in cards.filter("load_error_message is null").collect()] == ["x1"]
+
+
 def test_run_log_counts(spark):
     cf = files(spark, [("c1.json", "r1", ts(1), card("x1")), ("c2.json", "r1", ts(1), "{")])
     runs = spark.createDataFrame(
