@@ -1,5 +1,7 @@
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from agentfold.operators import graph as G
 from agentfold.operators import marts as M
 from agentfold.operators import children as C
@@ -90,6 +92,21 @@ def test_reach_matches_breadth_first_search(spark):
         assert got == want
 
 
+def test_reach_from_each_start_keeps_bits_instead_of_pairs(spark, monkeypatch):
+    # A made-up ring of 40 objects with a side branch: each reaches all others.
+    edges = [(f"o{i}", f"o{(i + 1) % 40}") for i in range(40)] + [("o3", "leaf"), ("o3", "leaf")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    starts = df.select(F.col("src").alias("start"))
+    written = []
+    keep = G.materialize
+    monkeypatch.setattr(G, "materialize", lambda rows: written.append(keep(rows)) or written[-1])
+    for depth in (3, 50):
+        got = [tuple(r) for r in G.reach_from_each(df, starts, depth).collect()]
+        want = [(s, n, h) for s in {e[0] for e in edges} for n, h in _bfs(edges, s, depth).items()]
+        assert sorted(got) == sorted(want)
+    assert max(rows.count() for rows in written) <= 41
+
+
 def test_components_match_union_find(spark):
     ds = spark.createDataFrame([
         ("b", "o1", "o2"), ("a", "o2", None), ("c", "o3", "o4"), ("d", "o4", "o5"), ("e", None, None),
